@@ -290,7 +290,7 @@ def manufacturer_shortage_summary(order_feed: DataFrame, products: DataFrame,
 
 def order_date(col: str = "ordersdate") -> Column:
     """The feed's yyyyMMdd text as a date; null when it is not a valid date."""
-    return F.try_to_date(F.col(col), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.col(col), "yyyyMMdd")
 
 
 def late_file_report(order_feed: DataFrame) -> DataFrame:
@@ -421,3 +421,19 @@ def run_order_lines_by_country_month(spark: SparkSession, tables_dir: str) -> Da
 
 def run_dedup_order_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_lines(Tables(spark, tables_dir).order_feed)
+
+
+def run_validate_order_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Classify every element once and write clean and quarantined lines as two tables
+    in one pass (a folder per status); return the quarantined lines and print the
+    count per reason."""
+    from tessera.session import run_folder
+    t = Tables(spark, tables_dir)
+    out_dir = out_dir or run_folder(spark, "validate_order_feed")
+    checked = classify_order_lines(t.order_feed, t.customers, t.products)
+    (checked.withColumn("status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+            .write.mode("overwrite").partitionBy("status").parquet(out_dir))
+    quarantined = spark.read.parquet(f"{out_dir}/status=quarantine")
+    for row in quarantined.groupBy("reason").count().collect():
+        print(f"validate_order_feed: {row['reason']}: {row['count']}")
+    return quarantined.select(*ELEMENT, "reason")

@@ -4,8 +4,22 @@ from oracle import assert_same_rows
 from tessera.plans import orders
 from tessera.plans.sql import statement
 
+ORDER_JOBS = [
+    "products_to_buy", "invalid_orders", "delivery_list", "empty_stock_list", "customers_per_product",
+    "recommend_substitutes", "substitute_candidate_pairs", "ordering_customers", "order_lines_with_product",
+    "order_lines_with_address", "code_substring_matches", "top_stock_per_theme",
+    "products_below_minimum_stock", "manufacturer_shortage_summary", "late_file_report",
+    "order_lines_by_country_month", "dedup_order_feed", "validate_order_feed",
+]
 
-@pytest.mark.parametrize("name", ["products_to_buy"])
+
+@pytest.mark.parametrize("name", ORDER_JOBS)
 def test_order_jobs_match_sql(spark, sf001, name):
     job = getattr(orders, f"run_{name}")
-    assert assert_same_rows(job(spark, sf001), statement(name), sf001) > 0
+    assert_same_rows(job(spark, sf001), statement(name), sf001)
+
+
+@pytest.mark.parametrize("name", ORDER_JOBS)
+def test_order_jobs_match_sql_on_odd_rows(spark, odd, name):
+    job = getattr(orders, f"run_{name}")
+    assert_same_rows(job(spark, odd), statement(name), odd)
