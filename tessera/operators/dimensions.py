@@ -138,7 +138,7 @@ def scd2_merge(dim: DataFrame, source: DataFrame, spec: Scd2Spec, effective: dt.
             .when(d == F.col(s.start_col), "correct")
             .when(d > F.col(s.start_col), "change")
             .otherwise(F.raise_error(F.lit("effective date precedes the current version")).cast("string")))
-    classified = joined.withColumn("_kind", kind).checkpoint(eager=True)
+    classified = joined.withColumn("_kind", kind)
 
     def shaped(df: DataFrame, overrides: Mapping[str, Column]) -> DataFrame:
         return df.select(*[(overrides.get(f.name, F.col(f.name))).cast(f.dataType).alias(f.name)

@@ -3,14 +3,21 @@
 ``row_number()`` over an unpartitioned window sends every row through one task. Here
 rows are range-partitioned on the order columns and sorted inside each partition;
 ``monotonically_increasing_id`` then encodes (partition index, position in partition).
-After a reliable checkpoint pins that layout, one count per partition (a table with as
-many rows as partitions, so its size is bounded) gives each partition its offset, and
-``offset + position`` is the global row number. The order columns must form a total
-order for the numbering to be independent of how the input is split.
+Those positions are written once to a table in the shared checkpoint folder (range
+bounds are sampled, so they must not be recomputed), which also cuts the lineage; one
+count per partition (a table with as many rows as partitions, so its size is bounded)
+gives each partition its offset, and ``offset + position`` is the global row number.
+The order columns must form a total order for the numbering to be independent of how
+the input is split.
+
+Inputs that are counted and found small (new dimension members of a load, result lists)
+are numbered by an ordered window in one task instead: below ``SMALL_INPUT_ROWS`` that is
+cheaper than sampling range bounds, and the count is the size check that makes it safe.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +26,8 @@ from pyspark.sql import functions as F
 from tessera.session import checkpoint_root
 
 _LOCAL_BITS = 33
+# Largest input numbered in a single task; anything larger takes the distributed path.
+SMALL_INPUT_ROWS = 2_000_000
 
 
 def _as_cols(order_by: Sequence[str | Column]) -> list[Column]:
@@ -26,14 +35,23 @@ def _as_cols(order_by: Sequence[str | Column]) -> list[Column]:
 
 
 def with_dense_index(df: DataFrame, order_by: Sequence[str | Column], index_col: str = "seq",
-                     start: int = 1) -> DataFrame:
+                     start: int = 1, small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
     """Add ``index_col`` = start, start+1, ... following ``order_by`` (a total order)."""
-    checkpoint_root(df.sparkSession)
     order = _as_cols(order_by)
-    tagged = (df.repartitionByRange(*order)
-                .sortWithinPartitions(*order)
-                .withColumn("_tessera_mid", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    if small_rows > 0 and df.count() <= small_rows:
+        return df.withColumn(index_col, (F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1))
+                             .cast("bigint"))
+    return _distributed_index(df, order, index_col, start)
+
+
+def _distributed_index(df: DataFrame, order: list[Column], index_col: str, start: int) -> DataFrame:
+    spark = df.sparkSession
+    pinned = f"{checkpoint_root(spark)}/tessera-keys/{uuid.uuid4().hex}"
+    (df.repartitionByRange(*order)
+       .sortWithinPartitions(*order)
+       .withColumn("_tessera_mid", F.monotonically_increasing_id())
+       .write.parquet(pinned))
+    tagged = spark.read.parquet(pinned)
     tagged = tagged.select(
         "*",
         F.shiftright("_tessera_mid", _LOCAL_BITS).alias("_tessera_part"),

@@ -428,12 +428,13 @@ def run_validate_order_feed(spark: SparkSession, tables_dir: str, out_dir: str |
     in one pass (a folder per status); return the quarantined lines and print the
     count per reason."""
     from tessera.session import run_folder
+    from tessera.sources.snapshots import write_split
     t = Tables(spark, tables_dir)
     out_dir = out_dir or run_folder(spark, "validate_order_feed")
     checked = classify_order_lines(t.order_feed, t.customers, t.products)
-    (checked.withColumn("status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
-            .write.mode("overwrite").partitionBy("status").parquet(out_dir))
-    quarantined = spark.read.parquet(f"{out_dir}/status=quarantine")
+    split = write_split(checked.withColumn("_bad", F.col("reason").isNotNull()), out_dir,
+                        "_bad", "quarantine", "clean")
+    quarantined = split["quarantine"]
     for row in quarantined.groupBy("reason").count().collect():
         print(f"validate_order_feed: {row['reason']}: {row['count']}")
     return quarantined.select(*ELEMENT, "reason")

@@ -59,13 +59,33 @@ class SnapshotTable:
             return None
         return self.spark.read.parquet(self._version_path(version))
 
-    def publish(self, df: DataFrame, version: int | None = None) -> DataFrame:
+    def publish(self, df: DataFrame, version: int | None = None,
+                cluster_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the next (or the given) version and return it read back.
 
-        Reading back cuts the lineage, so a chain of loads never re-runs earlier ones.
+        Rows are hash-clustered on ``cluster_by`` (default: the first column) so that the
+        file count follows the data size, not the number of plan branches that produced
+        it; adaptive execution merges small partitions. Reading back cuts the lineage,
+        so a chain of loads never re-runs earlier ones.
         """
         if version is None:
             version = (self.latest() or 0) + 1
         path = self._version_path(version)
-        df.write.mode("overwrite").parquet(path)
+        df.repartition(*(cluster_by or df.columns[:1])).write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
+
+
+def write_split(df: DataFrame, path: str, flag_col: str, when_true: str, when_false: str) -> dict[str, DataFrame]:
+    """Write ``df`` once as two folders, ``status=<when_true>`` and ``status=<when_false>``,
+    by the boolean ``flag_col`` (null counts as false); return both read back. A branch
+    without rows reads back as an empty frame with the same columns."""
+    spark = df.sparkSession
+    from pyspark.sql import functions as F
+    status = F.when(F.coalesce(F.col(flag_col), F.lit(False)), when_true).otherwise(when_false)
+    df.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+    out = {}
+    for name in (when_true, when_false):
+        part = f"{path}/status={name}"
+        out[name] = (spark.read.parquet(part) if path_exists(spark, part)
+                     else spark.createDataFrame([], df.schema))
+    return out
