@@ -2,6 +2,8 @@
 
 All three are single aggregations with map-side partial state (HyperLogLog sketches,
 quantile summaries, counts), so a hot product or theme is combined before the shuffle.
+Distinct counts use Spark's DataSketches HLL aggregate: small sets are kept as lists of
+26-bit hash coupons (practically exact), large ones as HLL registers.
 """
 
 from __future__ import annotations
@@ -12,8 +14,8 @@ from pyspark.sql import functions as F
 from tessera.plans.orders import CODES, coded_lines
 from tessera.sources.tables import Tables
 
-# Relative standard deviation of the distinct-count sketches: well inside a 5% bound.
-DISTINCT_RSD = 0.01
+# log2 of the HLL register count: relative standard error about 1.04 / 2**(14/2) = 0.8%.
+SKETCH_LG_K = 14
 # Shares at or above this are reported as heavy.
 HEAVY_SHARE = 0.0075
 # Accuracy of the quantile summaries (relative rank error about 1 / accuracy).
@@ -25,7 +27,9 @@ def approx_customers_per_product(order_feed: DataFrame) -> DataFrame:
     distinct count, so the feed is not de-duplicated first."""
     rows = order_feed.filter(F.col("man_code").isNotNull() & F.col("prod_code").isNotNull())
     return (rows.groupBy(F.rtrim("man_code").alias("man_code"), F.rtrim("prod_code").alias("prod_code"))
-                .agg(F.approx_count_distinct("idcus", rsd=DISTINCT_RSD).cast("double").alias("approx_customers")))
+                .agg(F.hll_sketch_agg("idcus", SKETCH_LG_K).alias("_sketch"))
+                .select("man_code", "prod_code",
+                        F.hll_sketch_estimate("_sketch").cast("double").alias("approx_customers")))
 
 
 def approx_heavy_products(order_feed: DataFrame, threshold: float = HEAVY_SHARE) -> DataFrame:
