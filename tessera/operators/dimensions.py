@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tessera.operators.keys import assign_keys
+from tessera.session import pin
 
 OPEN_START = dt.date(1900, 1, 1)
 OPEN_END = dt.date(2199, 12, 31)
@@ -138,7 +139,8 @@ def scd2_merge(dim: DataFrame, source: DataFrame, spec: Scd2Spec, effective: dt.
             .when(d == F.col(s.start_col), "correct")
             .when(d > F.col(s.start_col), "change")
             .otherwise(F.raise_error(F.lit("effective date precedes the current version")).cast("string")))
-    classified = joined.withColumn("_kind", kind)
+    # Pinned once: the count and numbering of new rows and the final union all read it.
+    classified = pin(joined.withColumn("_kind", kind), "scd2")
 
     def shaped(df: DataFrame, overrides: Mapping[str, Column]) -> DataFrame:
         return df.select(*[(overrides.get(f.name, F.col(f.name))).cast(f.dataType).alias(f.name)

@@ -20,7 +20,7 @@ HORIZON_WEEKS = 4
 
 def weekly_lines(order_feed: DataFrame) -> DataFrame:
     """Order lines per product and week (weeks start on Monday)."""
-    lines = coded_lines(order_feed).withColumn("week", F.date_trunc("week", order_date()).cast("date"))
+    lines = coded_lines(order_feed, ["ordersdate"]).withColumn("week", F.date_trunc("week", order_date()).cast("date"))
     return lines.filter(F.col("week").isNotNull()).groupBy(*CODES, "week").agg(F.count(F.lit(1)).alias("lines"))
 
 

@@ -24,16 +24,21 @@ CODES = ["man_code", "prod_code"]
 CANDIDATE_SALTS = 16
 
 
-def order_lines(order_feed: DataFrame) -> DataFrame:
-    """One row per order element; repeats of a reloaded element collapse."""
-    return order_feed.dropDuplicates(ELEMENT)
-
-
-def coded_lines(order_feed: DataFrame) -> DataFrame:
-    """Order lines with both codes present, codes trimmed. Filtering before the
-    de-duplication is safe because repeats are exact copies."""
+def order_lines(order_feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per order element, with ``columns`` (default: all) besides the element
+    key. Repeats of a reloaded element are exact copies, so a ``distinct`` over the key
+    and the needed columns collapses them: a hash aggregate that combines map-side and
+    reads only those columns."""
+    wanted = [c for c in (order_feed.columns if columns is None else columns) if c not in ELEMENT]
+    return order_feed.select(*ELEMENT, *wanted).distinct()
+
+
+def coded_lines(order_feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Order lines with both codes present, codes trimmed, plus ``columns``. Filtering
+    before the de-duplication is safe because repeats are exact copies."""
     lines = order_feed.filter(F.col("man_code").isNotNull() & F.col("prod_code").isNotNull())
-    return (order_lines(lines)
+    extra = [c for c in (columns or []) if c not in CODES]
+    return (order_lines(lines, [*CODES, *extra])
             .withColumn("man_code", F.rtrim("man_code"))
             .withColumn("prod_code", F.rtrim("prod_code")))
 
@@ -69,7 +74,7 @@ def products_to_buy(order_feed: DataFrame, products: DataFrame) -> DataFrame:
 
 def invalid_orders(order_feed: DataFrame, products: DataFrame) -> DataFrame:
     """Order elements naming no catalogue product (or missing a code), as received."""
-    lines = order_lines(order_feed)
+    lines = order_lines(order_feed, ["ordernumber", "idcus", "man_code", "prod_code"])
     cat = catalogue(products).select(F.col("man_code").alias("_m"), F.col("prod_code").alias("_p"))
     matched = (F.rtrim(lines["man_code"]) == cat["_m"]) & (F.rtrim(lines["prod_code"]) == cat["_p"])
     return (lines.join(cat, matched, "left_anti")
@@ -79,7 +84,7 @@ def invalid_orders(order_feed: DataFrame, products: DataFrame) -> DataFrame:
 def _first_orders(order_feed: DataFrame, customers: DataFrame) -> DataFrame:
     """Per product: quantity and the first order (smallest ordernumber) of lines whose
     customer is known. Unknown customers are dropped before counting."""
-    known = (coded_lines(order_feed.filter(F.col("idcus").isNotNull()))
+    known = (coded_lines(order_feed.filter(F.col("idcus").isNotNull()), ["ordernumber", "idcus"])
              .join(customers.select(F.col("cus_id").alias("idcus")), "idcus", "left_semi"))
     return first_row(known, CODES, ["ordernumber", "idcus"], ["ordernumber", "idcus"],
                      aggs={"quantity": F.count(F.lit(1))})
@@ -142,7 +147,7 @@ def empty_stock_list(order_feed: DataFrame, customers: DataFrame, products: Data
 
 def customers_per_product(order_feed: DataFrame) -> DataFrame:
     """Order lines per product and its ordering customers as one text, in order."""
-    return (coded_lines(order_feed).groupBy(*CODES).agg(
+    return (coded_lines(order_feed, ["idcus", "ordernumber"]).groupBy(*CODES).agg(
         F.count(F.lit(1)).alias("order_lines"),
         ordered_concat("idcus", ["ordernumber", "line_in_file", "feed_file"]).alias("customers")))
 
@@ -173,7 +178,7 @@ def recommend_substitutes(order_feed: DataFrame, products: DataFrame, n: int = 4
     chosen = (pairs.select(asks["theme"], asks["quantity"], pool["pro_code"], pool["man_code"], pool["pro_name"])
               .withColumn("_r", F.row_number().over(Window.partitionBy("theme", "quantity").orderBy(*by_code)))
               .filter(F.col("_r") <= n).drop("_r"))
-    lines = coded_lines(order_feed).join(short.select(*CODES), CODES, "left_semi")
+    lines = coded_lines(order_feed, ["idcus", "ordernumber"]).join(short.select(*CODES), CODES, "left_semi")
     customers = lines.groupBy(*CODES).agg(
         ordered_concat("idcus", ["ordernumber", "line_in_file", "feed_file"]).alias("customers"))
     result = short.join(chosen.withColumnRenamed("man_code", "cand_man").withColumnRenamed("pro_code", "cand_pro"),
@@ -219,7 +224,7 @@ def ordering_customers(order_feed: DataFrame, customers: DataFrame, cities: Data
 
 def order_lines_with_product(order_feed: DataFrame, products: DataFrame) -> DataFrame:
     """Every order element with its product's name, theme and stock (nulls when unknown)."""
-    lines = (order_lines(order_feed)
+    lines = (order_lines(order_feed, ["ordernumber", "man_code", "prod_code"])
              .select(*ELEMENT, "ordernumber", F.rtrim("man_code").alias("man_code"),
                      F.rtrim("prod_code").alias("prod_code")))
     cat = catalogue(products).select(*CODES, "pro_name", "pro_theme", "pro_stock", F.lit(True).alias("_hit"))
@@ -232,7 +237,7 @@ def order_lines_with_address(order_feed: DataFrame, customers: DataFrame, cities
                              countries: DataFrame) -> DataFrame:
     """Every order element through the chain customer -> city -> country; a miss
     empties that step and all later ones."""
-    lines = order_lines(order_feed).select(*ELEMENT, "idcus")
+    lines = order_lines(order_feed, ["idcus"])
     cus = customers.select("cus_id", F.rtrim("cus_lastname").alias("lastname"),
                            F.rtrim("add_street").alias("street"), "city_id")
     out = lines.join(cus, lines["idcus"] == cus["cus_id"], "left")
@@ -308,7 +313,7 @@ def late_file_report(order_feed: DataFrame) -> DataFrame:
 def order_lines_by_country_month(order_feed: DataFrame, customers: DataFrame, cities: DataFrame,
                                  countries: DataFrame) -> DataFrame:
     """Order lines and distinct ordering customers per customer country and month."""
-    lines = order_lines(order_feed).select("idcus", "ordersdate")
+    lines = order_lines(order_feed, ["idcus", "ordersdate"])
     cus = customers.select("cus_id", "city_id")
     out = lines.join(cus, lines["idcus"] == cus["cus_id"], "left")
     out = _with_geography(out, cities, countries)
@@ -420,7 +425,8 @@ def run_order_lines_by_country_month(spark: SparkSession, tables_dir: str) -> Da
 
 
 def run_dedup_order_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return order_lines(Tables(spark, tables_dir).order_feed)
+    feed = Tables(spark, tables_dir).order_feed
+    return order_lines(feed).select(*feed.columns)
 
 
 def run_validate_order_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

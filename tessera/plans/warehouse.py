@@ -23,7 +23,7 @@ from tessera.operators.dimensions import (
 from tessera.operators.keys import with_dense_index
 from tessera.sources.snapshots import SnapshotTable
 from tessera.sources.tables import Tables
-from tessera.session import run_folder
+from tessera.session import pin, run_folder
 
 NA = "N/A"
 
@@ -165,11 +165,11 @@ def puzzle_source(products: DataFrame) -> DataFrame:
                     F.rtrim("pro_name").alias("name"), F.rtrim("pro_theme").alias("theme")))
 
 
-def net_changes(product_changes: DataFrame, by_batch: bool = True) -> DataFrame:
+def net_changes(product_changes: DataFrame, by_batch: bool = True, with_counts: bool = True) -> DataFrame:
     """Net effect of the changes per product (per batch, or over all batches in batch
     order): the last non-null new_theme and new_name in (changed_at, change_id) order,
-    the number of distinct changes and the last change id. Repeated change rows do not
-    count twice."""
+    and (``with_counts``) the number of distinct changes and the last change id.
+    Repeated change rows do not count twice."""
     order = (["batch_no"] if not by_batch else []) + ["changed_at", "change_id"]
 
     def last_non_null(col: str) -> Column:
@@ -178,11 +178,11 @@ def net_changes(product_changes: DataFrame, by_batch: bool = True) -> DataFrame:
 
     keys = (["batch_no"] if by_batch else []) + [F.rtrim("pro_code").alias("pro_code"),
                                                    F.rtrim("man_code").alias("man_code")]
-    return product_changes.groupBy(*keys).agg(
-        last_non_null("new_theme").alias("new_theme"),
-        last_non_null("new_name").alias("new_name"),
-        F.countDistinct("change_id").alias("changes"),
-        F.max(F.struct(*order))["change_id"].alias("last_change_id"))
+    values = [last_non_null("new_theme").alias("new_theme"), last_non_null("new_name").alias("new_name")]
+    if with_counts:
+        values += [F.countDistinct("change_id").alias("changes"),
+                   F.max(F.struct(*order))["change_id"].alias("last_change_id")]
+    return product_changes.groupBy(*keys).agg(*values)
 
 
 def apply_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
@@ -232,7 +232,8 @@ def build_product_history(products: DataFrame, product_changes: DataFrame, table
     if done < 1:
         table.publish(first_puzzle_load(products, today), 1)
     batches = batches if batches is not None else change_batches(product_changes)
-    per_batch = net_changes(product_changes)
+    # Net changes of every batch, computed once; each load reads its batch from them.
+    per_batch = pin(net_changes(product_changes, with_counts=False), "net-changes")
     for step, (batch_no, effective) in enumerate(batches, start=2):
         if step <= done:
             continue

@@ -44,3 +44,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tessera-runs/{job}/{uuid.uuid4().hex}"
+
+
+def pin(df, label: str = "pinned"):
+    """Write ``df`` once to a new table under the shared checkpoint folder and return it
+    read back: later actions read the table instead of recomputing the plan, and the
+    lineage is cut, so a lost executor costs a re-read, not a recomputation."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tessera-pinned/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -38,7 +38,7 @@ def product_history_stream(spark: SparkSession, products: DataFrame, source_dir:
                 continue
             previous = table.latest()
             dim = table.read(previous)
-            changes = wh.net_changes(batch.filter(F.col("batch_no") == batch_no))
+            changes = wh.net_changes(batch.filter(F.col("batch_no") == batch_no), with_counts=False)
             table.publish(wh.next_puzzle_load(dim, changes, effective), version)
 
     stream = (spark.readStream.schema(CHANGE_FILE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
