@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root
+from tessera.session import checkpoint_root, pin
 
 _LOCAL_BITS = 33
 # Largest input numbered in a single task; anything larger takes the distributed path.
@@ -38,6 +38,8 @@ def with_dense_index(df: DataFrame, order_by: Sequence[str | Column], index_col:
                      start: int = 1, small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
     """Add ``index_col`` = start, start+1, ... following ``order_by`` (a total order)."""
     order = _as_cols(order_by)
+    # Pinned once, so the size check and the numbering do not each recompute the input.
+    df = pin(df, "numbering")
     if small_rows > 0 and df.count() <= small_rows:
         return df.withColumn(index_col, (F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1))
                              .cast("bigint"))

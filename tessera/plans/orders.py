@@ -348,9 +348,21 @@ def validate_order_feed(order_feed: DataFrame, customers: DataFrame, products: D
 
 # -- wrappers reading the shop's parquet tables -------------------------------------------
 
-def run_products_to_buy(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_list(df: DataFrame, out_dir: str, order_by: list[str] | None = None) -> DataFrame:
+    """Compute a result list once, write it as one ';'-separated UTF-8 text file with a
+    header and DOS line ends (quotes only where needed) under ``out_dir/text``, and
+    return the list read back from its parquet copy."""
+    from tessera.sources.delimited import write_delimited
+    df.write.mode("overwrite").parquet(f"{out_dir}/table")
+    saved = df.sparkSession.read.parquet(f"{out_dir}/table")
+    write_delimited(saved, f"{out_dir}/text", sep=";", line_sep="\r\n", single_file=True, order_by=order_by)
+    return saved
+
+
+def run_products_to_buy(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    from tessera.session import run_folder
     t = Tables(spark, tables_dir)
-    return products_to_buy(t.order_feed, t.products)
+    return export_list(products_to_buy(t.order_feed, t.products), out_dir or run_folder(spark, "products_to_buy"))
 
 
 def run_invalid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,14 +370,18 @@ def run_invalid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return invalid_orders(t.order_feed, t.products)
 
 
-def run_delivery_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_delivery_list(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    from tessera.session import run_folder
     t = Tables(spark, tables_dir)
-    return delivery_list(t.order_feed, t.customers, t.products, t.cities, t.countries)
+    rows = delivery_list(t.order_feed, t.customers, t.products, t.cities, t.countries)
+    return export_list(rows, out_dir or run_folder(spark, "delivery_list"), order_by=["position"])
 
 
-def run_empty_stock_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_empty_stock_list(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    from tessera.session import run_folder
     t = Tables(spark, tables_dir)
-    return empty_stock_list(t.order_feed, t.customers, t.products)
+    rows = empty_stock_list(t.order_feed, t.customers, t.products)
+    return export_list(rows, out_dir or run_folder(spark, "empty_stock_list"))
 
 
 def run_customers_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,6 +31,13 @@ def product_history_stream(spark: SparkSession, products: DataFrame, source_dir:
         table.publish(wh.first_puzzle_load(products), 1)
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            apply_batches(batch)
+        finally:
+            batch.unpersist()
+
+    def apply_batches(batch: DataFrame) -> None:
         # One row per change batch in this micro-batch: the run parameters of its loads.
         for batch_no, effective in wh.change_batches(batch):
             version = batch_no + 1

@@ -23,3 +23,29 @@ def test_order_jobs_match_sql(spark, sf001, name):
 def test_order_jobs_match_sql_on_odd_rows(spark, odd, name):
     job = getattr(orders, f"run_{name}")
     assert_same_rows(job(spark, odd), statement(name), odd)
+
+
+def test_delivery_list_is_written_as_text_in_position_order(spark, sf001, tmp_path):
+    import os
+    out = str(tmp_path / "delivery")
+    rows = orders.run_delivery_list(spark, sf001, out)
+    files = [f for f in os.listdir(f"{out}/text") if f.startswith("part-")]
+    assert len(files) == 1
+    text = open(f"{out}/text/{files[0]}", encoding="utf-8", newline="").read()
+    lines = text.split("\r\n")
+    assert lines[0] == "name;lastname;zipcode;street;city_name;country_name;ordernumber;position"
+    positions = [int(line.rsplit(";", 1)[1]) for line in lines[1:] if line]
+    assert positions == list(range(1, rows.count() + 1))
+
+
+def test_every_ordered_product_lands_in_exactly_one_delivery_branch(spark, odd):
+    from pyspark.sql import functions as F
+    t = {n: spark.read.parquet(f"{odd}/{n}.parquet") for n in ("order_feed", "customers", "products")}
+    deliver, empty = orders.delivery_split(t["order_feed"], t["customers"], t["products"])
+    a = {(r[0], r[1]) for r in deliver.select("man_code", "prod_code").collect()}
+    b = {(r[0], r[1]) for r in empty.select("man_code", "prod_code").collect()}
+    assert not (a & b) and a and b
+    appended = t["order_feed"].unionByName(t["order_feed"].limit(1).withColumn("line_in_file", F.lit(10 ** 6)))
+    before = {(r[0], r[1]) for r in orders.products_to_buy(t["order_feed"], t["products"]).collect()}
+    after = {(r[0], r[1]) for r in orders.products_to_buy(appended, t["products"]).collect()}
+    assert before <= after

@@ -22,3 +22,25 @@ def test_warehouse_jobs_match_sql(spark, sf001, name):
 def test_warehouse_jobs_match_sql_on_odd_rows(spark, odd, name):
     job = getattr(warehouse, f"run_{name}")
     assert_same_rows(job(spark, odd), statement(name), odd)
+
+
+def test_reloading_the_region_dimension_changes_nothing(spark, sf001, tmp_path):
+    root = str(tmp_path / "wh")
+    first = sorted(tuple(r) for r in warehouse.run_load_region_dim(spark, sf001, root).collect())
+    second = sorted(tuple(r) for r in warehouse.run_load_region_dim(spark, sf001, root).collect())
+    assert first == second and [r[0] for r in first].count(0) == 1
+
+
+def test_product_history_resumes_after_the_last_published_load(spark, sf001, tmp_path):
+    from tessera.sources.snapshots import SnapshotTable
+    t = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("products", "product_changes")}
+    batches = warehouse.change_batches(t["product_changes"])
+    table = SnapshotTable(spark, str(tmp_path / "resumed"))
+    warehouse.build_product_history(t["products"], t["product_changes"], table, batches=batches[:2])
+    assert table.latest() == 3
+    resumed = warehouse.build_product_history(t["products"], t["product_changes"], table, batches=batches)
+    fresh = warehouse.build_product_history(t["products"], t["product_changes"],
+                                            SnapshotTable(spark, str(tmp_path / "fresh")), batches=batches)
+    assert sorted(tuple(r) for r in resumed.collect()) == sorted(tuple(r) for r in fresh.collect())
+    again = warehouse.build_product_history(t["products"], t["product_changes"], table, batches=batches)
+    assert table.latest() == len(batches) + 1 and again.count() == fresh.count()
