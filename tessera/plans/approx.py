@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans.orders import CODES, coded_lines
 from tessera.sources.tables import Tables
+from tessera.session import pin
 
 # log2 of the HLL register count: relative standard error about 1.04 / 2**(14/2) = 0.8%.
 SKETCH_LG_K = 14
@@ -34,12 +35,11 @@ def approx_customers_per_product(order_feed: DataFrame) -> DataFrame:
 
 def approx_heavy_products(order_feed: DataFrame, threshold: float = HEAVY_SHARE) -> DataFrame:
     """Products taking at least ``threshold`` of all order lines, with their share.
-    Per-product counts are partial aggregates; the total is the sum of those counts,
-    taken as a one-row aggregate and attached by a broadcast join."""
-    counts = coded_lines(order_feed).groupBy(*CODES).agg(F.count(F.lit(1)).alias("lines"))
-    total = counts.agg(F.sum("lines").alias("total"), F.lit(1).alias("_one"))
-    shares = (counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-              .select(*CODES, (F.col("lines") / F.col("total")).alias("share")))
+    Per-product counts are partial aggregates, pinned once; the total of those counts
+    is a single number that reaches the driver and returns as a literal."""
+    counts = pin(coded_lines(order_feed).groupBy(*CODES).agg(F.count(F.lit(1)).alias("lines")), "product-lines")
+    total = counts.agg(F.sum("lines")).first()[0] or 0
+    shares = counts.select(*CODES, (F.col("lines") / F.lit(max(total, 1))).alias("share"))
     return shares.filter(F.col("share") >= threshold)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans.orders import CODES, catalogue, coded_lines, order_date
 from tessera.sources.tables import Tables
+from tessera.session import pin
 
 # Weeks of history the trend is fitted on, and weeks forecast ahead.
 HISTORY_WEEKS = 26
@@ -34,10 +35,11 @@ def demand_forecast(order_feed: DataFrame, products: DataFrame, history_weeks: i
     Weeks without orders are never materialised: with x = 0..n-1 over the window, the
     sums of x and x^2 are closed forms and zero weeks add nothing to the sums of y and
     x*y, so the fit needs only the weeks that have orders."""
-    weekly = weekly_lines(order_feed)
-    last = weekly.agg(F.max("week").alias("last_week"), F.lit(1).alias("_one"))
+    weekly = pin(weekly_lines(order_feed), "weekly-lines")
+    # The forecast origin: one date, the latest order week of the whole feed.
+    last_week = weekly.agg(F.max("week")).first()[0]
     n = history_weeks
-    windowed = (weekly.withColumn("_one", F.lit(1)).join(F.broadcast(last), "_one")
+    windowed = (weekly.withColumn("last_week", F.lit(last_week))
                 .withColumn("x", F.lit(n - 1) - (F.datediff("last_week", "week") / 7).cast("int"))
                 .filter(F.col("x") >= 0))
     stats = windowed.groupBy(*CODES).agg(
@@ -79,16 +81,15 @@ def fit_theme_model(tokens: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Multinomial naive Bayes with add-one smoothing from labelled puzzles: returns
     (token weights per theme, theme table with prior and per-token penalty)."""
     labelled = tokens.filter(F.col("theme").isNotNull())
-    counts = labelled.groupBy("theme", "token").agg(F.sum("n").alias("c"))
-    vocabulary = counts.agg(F.countDistinct("token").alias("v"), F.lit(1).alias("_one"))
+    counts = pin(labelled.groupBy("theme", "token").agg(F.sum("n").alias("c")), "theme-tokens")
     docs = labelled.select("pro_code", "man_code", "theme").distinct()
-    per_theme = (docs.groupBy("theme").agg(F.count(F.lit(1)).alias("docs"))
-                 .join(counts.groupBy("theme").agg(F.sum("c").alias("tokens")), "theme"))
-    # One row per theme: a window over the whole (small) theme table.
-    total_docs = F.sum("docs").over(Window.partitionBy())
-    themes = (per_theme.withColumn("_one", F.lit(1)).join(F.broadcast(vocabulary), "_one")
-              .select("theme", F.log(F.col("docs") / total_docs).alias("log_prior"),
-                      F.log(F.col("tokens") + F.col("v")).alias("log_norm")))
+    per_theme = pin(docs.groupBy("theme").agg(F.count(F.lit(1)).alias("docs"))
+                    .join(counts.groupBy("theme").agg(F.sum("c").alias("tokens")), "theme"), "themes")
+    # Two numbers of the whole model: vocabulary size and number of labelled puzzles.
+    vocabulary = counts.agg(F.countDistinct("token")).first()[0] or 0
+    total_docs = per_theme.agg(F.sum("docs")).first()[0] or 1
+    themes = per_theme.select("theme", F.log(F.col("docs") / F.lit(total_docs)).alias("log_prior"),
+                              F.log(F.col("tokens") + F.lit(vocabulary)).alias("log_norm"))
     weights = counts.select("theme", "token", F.log(F.col("c") + 1).alias("w"))
     return weights, themes
 

@@ -337,15 +337,17 @@ def pieces_dim(spark: SparkSession) -> DataFrame:
 
 
 def assign_piece_bands(products: DataFrame) -> DataFrame:
-    """Each puzzle with its piece band id (0 when the piece count is unknown). The band
-    table is a fixed list of a few rows, so broadcasting it is safe."""
-    bands = F.broadcast(pieces_dim(products.sparkSession).filter(F.col("id") != 0))
-    puzzles = products.filter(F.rtrim("pro_type") == "PUZZLE").select(
-        F.rtrim("pro_code").alias("pro_code"), F.rtrim("man_code").alias("man_code"), "pro_pieces")
-    joined = puzzles.join(bands, (puzzles["pro_pieces"] >= bands["min"]) & (puzzles["pro_pieces"] <= bands["max"]),
-                          "left")
-    return joined.select("pro_code", "man_code", "pro_pieces", F.coalesce("id", F.lit(0)).alias("id_pieces"),
-                         F.coalesce("description", F.lit(NA)).alias("band"))
+    """Each puzzle with its piece band id and label (0 and 'N/A' when the piece count is
+    unknown). The bands are a fixed list, so the lookup is a CASE expression evaluated
+    in the scan, not a join."""
+    band_id, label = F.lit(0).cast("bigint"), F.lit(NA)
+    for band, low, high, text in reversed(PIECE_BANDS):
+        inside = F.col("pro_pieces").between(low, high)
+        band_id, label = F.when(inside, F.lit(band).cast("bigint")).otherwise(band_id), \
+            F.when(inside, F.lit(text)).otherwise(label)
+    puzzles = products.filter(F.rtrim("pro_type") == "PUZZLE")
+    return puzzles.select(F.rtrim("pro_code").alias("pro_code"), F.rtrim("man_code").alias("man_code"),
+                          "pro_pieces", band_id.alias("id_pieces"), label.alias("band"))
 
 
 def product_flags(products: DataFrame) -> DataFrame:
