@@ -39,3 +39,23 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> D
     """Keep the preferred row per key (smallest ``order_by``), as a partial aggregate."""
     others = [c for c in df.columns if c not in keys]
     return first_row(df, keys, others, order_by).select(*df.columns)
+
+
+def chunked_ordered_concat(df: DataFrame, keys: Sequence[str], value: str, order_by: Sequence[str],
+                           out_col: str, chunk_width: int = 4096, sep: str = ",",
+                           count_col: str | None = None) -> DataFrame:
+    """Per group of ``keys``: non-null ``value`` as text joined by ``sep`` in
+    ``order_by`` order (repeats kept; null when there is none), and with ``count_col``
+    the number of rows of the group.
+
+    The first order column must be numeric. Rows are first concatenated per (group,
+    range of ``chunk_width`` values of that column), which splits a very large group
+    over many tasks; the partial strings are then joined in range order, so the last
+    step only glues finished pieces instead of sorting every row of the group."""
+    first = order_by[0]
+    chunk = F.floor(F.col(first) / F.lit(chunk_width)).alias("_chunk")
+    partial = df.groupBy(*keys, chunk).agg(ordered_concat(value, order_by, sep).alias("_part"),
+                                           F.count(F.lit(1)).alias("_rows"))
+    totals = [F.sum("_rows").alias(count_col)] if count_col else []
+    out = partial.groupBy(*keys).agg(*totals, ordered_concat("_part", ["_chunk"], sep).alias(out_col))
+    return out.select(*keys, *([count_col] if count_col else []), out_col)

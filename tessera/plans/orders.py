@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.keys import with_dense_index
-from tessera.operators.rows import first_row, ordered_concat, route
+from tessera.operators.rows import chunked_ordered_concat, first_row, route
 from tessera.sources.tables import Tables
 
 ELEMENT = ["feed_file", "line_in_file"]
@@ -145,11 +145,13 @@ def empty_stock_list(order_feed: DataFrame, customers: DataFrame, products: Data
         "ordernumber", "pro_name", "pro_stock")
 
 
+CUSTOMER_ORDER = ["ordernumber", "line_in_file", "feed_file"]
+
+
 def customers_per_product(order_feed: DataFrame) -> DataFrame:
     """Order lines per product and its ordering customers as one text, in order."""
-    return (coded_lines(order_feed, ["idcus", "ordernumber"]).groupBy(*CODES).agg(
-        F.count(F.lit(1)).alias("order_lines"),
-        ordered_concat("idcus", ["ordernumber", "line_in_file", "feed_file"]).alias("customers")))
+    lines = coded_lines(order_feed, ["idcus", "ordernumber"])
+    return chunked_ordered_concat(lines, CODES, "idcus", CUSTOMER_ORDER, "customers", count_col="order_lines")
 
 
 def _substitute_pool(products: DataFrame) -> DataFrame:
@@ -179,8 +181,7 @@ def recommend_substitutes(order_feed: DataFrame, products: DataFrame, n: int = 4
               .withColumn("_r", F.row_number().over(Window.partitionBy("theme", "quantity").orderBy(*by_code)))
               .filter(F.col("_r") <= n).drop("_r"))
     lines = coded_lines(order_feed, ["idcus", "ordernumber"]).join(short.select(*CODES), CODES, "left_semi")
-    customers = lines.groupBy(*CODES).agg(
-        ordered_concat("idcus", ["ordernumber", "line_in_file", "feed_file"]).alias("customers"))
+    customers = chunked_ordered_concat(lines, CODES, "idcus", CUSTOMER_ORDER, "customers")
     result = short.join(chosen.withColumnRenamed("man_code", "cand_man").withColumnRenamed("pro_code", "cand_pro"),
                         ["theme", "quantity"])
     result = result.join(customers, CODES, "left")

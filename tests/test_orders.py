@@ -49,3 +49,14 @@ def test_every_ordered_product_lands_in_exactly_one_delivery_branch(spark, odd):
     before = {(r[0], r[1]) for r in orders.products_to_buy(t["order_feed"], t["products"]).collect()}
     after = {(r[0], r[1]) for r in orders.products_to_buy(appended, t["products"]).collect()}
     assert before <= after
+
+
+def test_chunked_concatenation_equals_one_ordered_concatenation(spark):
+    from tessera.operators.rows import chunked_ordered_concat, ordered_concat
+    rows = [("A", n, n % 7, None if n % 11 == 0 else n * 3) for n in range(500)] + [("B", 1, 1, None)]
+    df = spark.createDataFrame(rows, "k string, ordernumber long, line_in_file int, idcus long")
+    whole = {r["k"]: r["c"] for r in df.groupBy("k").agg(
+        ordered_concat("idcus", ["ordernumber", "line_in_file"]).alias("c")).collect()}
+    split = {r["k"]: r["c"] for r in chunked_ordered_concat(
+        df, ["k"], "idcus", ["ordernumber", "line_in_file"], "c", chunk_width=16).collect()}
+    assert whole == split and split["B"] is None
