@@ -90,3 +90,18 @@ def insert_with_defaults(rows: DataFrame, layout: StructType, defaults: Mapping[
         for f in layout.fields])
     rejected = checked.filter(F.col("err_field").isNotNull())
     return ok, rejected
+
+
+def update_by_key(target: DataFrame, rows: DataFrame, keys: Sequence[str], set_cols: Sequence[str]
+                  ) -> tuple[DataFrame, DataFrame]:
+    """Overwrite ``set_cols`` of the target rows whose key appears in ``rows``; never
+    insert. Returns (next state of the target, keys of ``rows`` that match no target
+    row), so a missing key can be reported as an error instead of passing silently."""
+    src = rows.select(*keys, *[F.col(c).alias(f"_u_{c}") for c in set_cols], F.lit(True).alias("_u_hit"))
+    joined = target.join(src, list(keys), "left")
+    hit = F.col("_u_hit").isNotNull()
+    updated = joined.select(*[
+        F.when(hit, F.col(f"_u_{c}")).otherwise(F.col(c)).cast(target.schema[c].dataType).alias(c)
+        if c in set_cols else F.col(c) for c in target.columns])
+    missing = rows.select(*keys).join(target.select(*keys), list(keys), "left_anti")
+    return updated, missing

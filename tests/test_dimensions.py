@@ -171,3 +171,12 @@ def rows_of_region(dim):
 
 def test_empty_dimension_layout(spark):
     assert empty_like(spark, wh.REGION_DIM).count() == 0
+
+
+def test_update_by_key_never_inserts_and_reports_missing_keys(spark):
+    from tessera.operators.tables import update_by_key
+    target = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "id int, name string, region string")
+    rows = spark.createDataFrame([(2, "N"), (3, "M")], "id int, region string")
+    updated, missing = update_by_key(target, rows, ["id"], ["region"])
+    assert sorted(tuple(r) for r in updated.collect()) == [(1, "a", "x"), (2, "b", "N")]
+    assert [r["id"] for r in missing.collect()] == [3]
