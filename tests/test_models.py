@@ -1,5 +1,4 @@
 import numpy as np
-from pyspark.sql import functions as F
 
 from oracle import duckdb_rows
 from tessera.plans import models

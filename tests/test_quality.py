@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, duckdb_rows
 from tessera.plans import approx, quality
