@@ -10,6 +10,8 @@ Each job is a function of DataFrames; the ``run_*`` wrappers read the parquet ta
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ CODES = ["man_code", "prod_code"]
 # land in a single join task.
 CANDIDATE_SALTS = 16
 
+LOG = logging.getLogger(__name__)
+
 
 def order_lines(order_feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per order element, with ``columns`` (default: all) besides the element
@@ -459,5 +463,5 @@ def run_validate_order_feed(spark: SparkSession, tables_dir: str, out_dir: str |
                         "_bad", "quarantine", "clean")
     quarantined = split["quarantine"]
     for row in quarantined.groupBy("reason").count().collect():
-        print(f"validate_order_feed: {row['reason']}: {row['count']}")
+        LOG.info("validate_order_feed: %s: %d", row["reason"], row["count"])
     return quarantined.select(*ELEMENT, "reason")

@@ -3,6 +3,8 @@ workbook checks, catalogue change batches and bulk inserts with defaults."""
 
 from __future__ import annotations
 
+import logging
+
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +47,8 @@ PRODUCTS_LAYOUT = T.StructType([
     T.StructField("pro_stock", T.IntegerType()), T.StructField("pro_stock_min", T.IntegerType()),
     T.StructField("pro_stock_max", T.IntegerType())])
 
+LOG = logging.getLogger(__name__)
+
 
 def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
     parts = [rule_violations(tables[spec.name], spec) for spec in SOURCE_SPECS]
@@ -159,7 +163,7 @@ def run_apply_product_changes(spark: SparkSession, tables_dir: str, root: str |
     if current is None:
         current = table.publish(spark.read.parquet(table_path(tables_dir, "products")), 1)
     misses = product_change_misses(t.product_changes, current).count()
-    print(f"apply_product_changes: {misses} changes name no product")
+    LOG.info("apply_product_changes: %d changes name no product", misses)
     return table.publish(apply_product_changes(current, t.product_changes), cluster_by=["pro_code", "man_code"])
 
 
