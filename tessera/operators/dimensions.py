@@ -155,7 +155,7 @@ def scd2_merge(dim: DataFrame, source: DataFrame, spec: Scd2Spec, effective: dt.
         *s.key, *[F.col(f"_s_{c}").alias(c) for c in attrs],
         F.when(F.col("_kind") == "new", F.lit(OPEN_START)).otherwise(d).alias(s.start_col),
         F.when(F.col("_kind") == "new", F.lit(1)).otherwise(F.col(s.version_col) + 1).alias(s.version_col))
-    numbered = assign_keys(fresh, list(s.key), after=dim, id_col=s.id_col)
+    numbered = assign_keys(fresh, list(s.key), after=dim, id_col=s.id_col, pin_input=False)
     added = shaped(numbered, {s.end_col: F.lit(OPEN_END), s.current_col: F.lit("Y"), s.stamp_col: day})
     return fixed.unionByName(kept).unionByName(corrected).unionByName(closed).unionByName(added)
 

@@ -35,11 +35,14 @@ def _as_cols(order_by: Sequence[str | Column]) -> list[Column]:
 
 
 def with_dense_index(df: DataFrame, order_by: Sequence[str | Column], index_col: str = "seq",
-                     start: int = 1, small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
-    """Add ``index_col`` = start, start+1, ... following ``order_by`` (a total order)."""
+                     start: int = 1, small_rows: int = SMALL_INPUT_ROWS, pin_input: bool = True) -> DataFrame:
+    """Add ``index_col`` = start, start+1, ... following ``order_by`` (a total order).
+    The input is pinned first so the size check and the numbering do not each compute
+    it; callers whose input is already a cheap read of a pinned table pass
+    ``pin_input=False``."""
     order = _as_cols(order_by)
-    # Pinned once, so the size check and the numbering do not each recompute the input.
-    df = pin(df, "numbering")
+    if pin_input:
+        df = pin(df, "numbering")
     if small_rows > 0 and df.count() <= small_rows:
         return df.withColumn(index_col, (F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1))
                              .cast("bigint"))
@@ -80,6 +83,6 @@ def next_key(dim: DataFrame | None, id_col: str = "id") -> int:
 
 
 def assign_keys(rows: DataFrame, order_by: Sequence[str | Column], after: DataFrame | None = None,
-                id_col: str = "id") -> DataFrame:
+                id_col: str = "id", pin_input: bool = True) -> DataFrame:
     """Give ``rows`` ids continuing after the highest id of ``after``, in ``order_by`` order."""
-    return with_dense_index(rows, order_by, index_col=id_col, start=next_key(after, id_col))
+    return with_dense_index(rows, order_by, index_col=id_col, start=next_key(after, id_col), pin_input=pin_input)
