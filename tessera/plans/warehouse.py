@@ -143,17 +143,19 @@ def rebuild_manufacturer_dim(manufacturers: DataFrame, today: dt.date | None = N
     return with_unknown_member(dim, {"name": NA, "id_js": "0", "lastupdate": None})
 
 
-def assign_manufacturer_keys(products: DataFrame, dim: DataFrame,
-                             today: dt.date | None = None) -> tuple[DataFrame, DataFrame]:
-    """Get or create the maker member of every product. Returns (product keys, extended
-    dimension); unseen maker codes become members named 'N/A' with the next ids."""
+def extend_manufacturer_dim(products: DataFrame, dim: DataFrame, today: dt.date | None = None) -> DataFrame:
+    """Get-or-create on the maker code: every trimmed product maker code that is no
+    member yet becomes one named 'N/A', with the next ids in code order."""
     codes = products.select(F.rtrim("man_code").alias("id_js"))
-    extended = add_new_members(dim, codes, ["id_js"], {"name": NA, "lastupdate": load_stamp(today)})
-    latest = extended.filter(F.col("id") != 0).groupBy("id_js").agg(F.max("id").alias("id_manufacturer"))
-    keyed = (products.select(F.rtrim("pro_code").alias("pro_code"), F.rtrim("man_code").alias("man_code"))
-             .join(latest, F.col("man_code") == latest["id_js"], "left")
-             .select("pro_code", "man_code", "id_manufacturer"))
-    return keyed, extended
+    return add_new_members(dim, codes, ["id_js"], {"name": NA, "lastupdate": load_stamp(today)})
+
+
+def manufacturer_keys(products: DataFrame, dim: DataFrame) -> DataFrame:
+    """The maker member of every product (the latest member of its code)."""
+    latest = dim.filter(F.col("id") != 0).groupBy("id_js").agg(F.max("id").alias("id_manufacturer"))
+    keyed = products.select(F.rtrim("pro_code").alias("pro_code"), F.rtrim("man_code").alias("man_code"))
+    return (keyed.join(latest, keyed["man_code"] == latest["id_js"], "left")
+            .select("pro_code", "man_code", "id_manufacturer"))
 
 
 # -- puzzle history ---------------------------------------------------------------------------
@@ -418,11 +420,8 @@ def run_assign_manufacturer_keys(spark: SparkSession, tables_dir: str, root: str
     dim = table.read()
     if dim is None:
         dim = table.publish(load_manufacturer_dim(t.manufacturers))
-    keyed, extended = assign_manufacturer_keys(t.products, dim)
-    extended = table.publish(extended)
-    return keyed.select("pro_code", "man_code").join(
-        extended.filter(F.col("id") != 0).groupBy("id_js").agg(F.max("id").alias("id_manufacturer")),
-        F.col("man_code") == F.col("id_js"), "left").select("pro_code", "man_code", "id_manufacturer")
+    extended = table.publish(extend_manufacturer_dim(t.products, dim))
+    return manufacturer_keys(t.products, extended)
 
 
 def run_load_product_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
