@@ -35,15 +35,17 @@ def _as_cols(order_by: Sequence[str | Column]) -> list[Column]:
 
 
 def with_dense_index(df: DataFrame, order_by: Sequence[str | Column], index_col: str = "seq",
-                     start: int = 1, small_rows: int = SMALL_INPUT_ROWS, pin_input: bool = True) -> DataFrame:
+                     start: int = 1, small_rows: int = SMALL_INPUT_ROWS, pin_input: bool = True,
+                     known_rows: int | None = None) -> DataFrame:
     """Add ``index_col`` = start, start+1, ... following ``order_by`` (a total order).
     The input is pinned first so the size check and the numbering do not each compute
     it; callers whose input is already a cheap read of a pinned table pass
-    ``pin_input=False``."""
+    ``pin_input=False``, and callers that already counted it pass ``known_rows``."""
     order = _as_cols(order_by)
     if pin_input:
         df = pin(df, "numbering")
-    if small_rows > 0 and df.count() <= small_rows:
+    rows = known_rows if known_rows is not None else (df.count() if small_rows > 0 else None)
+    if small_rows > 0 and rows <= small_rows:
         return df.withColumn(index_col, (F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1))
                              .cast("bigint"))
     return _distributed_index(df, order, index_col, start)
