@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -119,7 +119,8 @@ def scd2_merge(dim: DataFrame, source: DataFrame, spec: Scd2Spec, effective: dt.
     * a tracked column differs: the current row is closed (end d, 'N') and a new row
       gets version + 1 over [d, 2199-12-31), 'Y'; when d equals the current row's start
       the row is corrected in place instead; a d before that start fails the job
-    Exact repeats in the source collapse. New rows take ids after the highest id, in
+    Exact repeats in the source collapse; conflicting rows for one key fail the job.
+    New rows take ids after the highest id, in
     natural-key order. The unknown member and closed versions are never touched."""
     s = spec
     day = _lit(load_day) if load_day is not None else F.current_date()
@@ -127,14 +128,19 @@ def scd2_merge(dim: DataFrame, source: DataFrame, spec: Scd2Spec, effective: dt.
     attrs = list(s.tracked) + list(s.carried)
     fixed = dim.filter((F.col(s.id_col) == UNKNOWN_ID) | (F.col(s.current_col) != "Y"))
     current = dim.filter((F.col(s.id_col) != UNKNOWN_ID) & (F.col(s.current_col) == "Y"))
+    # Rows per key after exact repeats collapse; the window shares the join's partitioning.
+    per_key = F.count(F.lit(1)).over(Window.partitionBy(*s.key))
     src = (source.select(*s.key, *attrs).dropDuplicates()
-           .select(*s.key, *[F.col(c).alias(f"_s_{c}") for c in attrs], F.lit(True).alias("_s_hit")))
+           .select(*s.key, *[F.col(c).alias(f"_s_{c}") for c in attrs], F.lit(True).alias("_s_hit"),
+                   per_key.alias("_s_rows")))
     joined = current.join(src, list(s.key), "full_outer")
     same = F.lit(True)
     for c in s.tracked:
         same = same & F.col(c).eqNullSafe(F.col(f"_s_{c}"))
     in_dim, in_src = F.col(s.id_col).isNotNull(), F.col("_s_hit").isNotNull()
-    kind = (F.when(~in_dim, "new")
+    kind = (F.when(F.col("_s_rows") > 1,
+                   F.raise_error(F.lit("conflicting source rows for one natural key")).cast("string"))
+            .when(~in_dim, "new")
             .when(~in_src | same, "keep")
             .when(d == F.col(s.start_col), "correct")
             .when(d > F.col(s.start_col), "change")

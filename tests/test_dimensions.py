@@ -180,3 +180,10 @@ def test_update_by_key_never_inserts_and_reports_missing_keys(spark):
     updated, missing = update_by_key(target, rows, ["id"], ["region"])
     assert sorted(tuple(r) for r in updated.collect()) == [(1, "a", "x"), (2, "b", "N")]
     assert [r["id"] for r in missing.collect()] == [3]
+
+
+def test_conflicting_source_rows_fail_and_exact_repeats_collapse(spark):
+    dim = first_load(spark, [("A", "a", "t"), ("A", "a", "t")])
+    assert [r[1] for r in rows_of(dim)].count("A") == 1
+    with pytest.raises(Exception):
+        scd2_merge(dim, source(spark, [("A", "b", "t"), ("A", "c", "t")]), SPEC, dt.date(2020, 1, 1), DAY).collect()
