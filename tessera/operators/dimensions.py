@@ -128,9 +128,10 @@ def scd2_merge(dim: DataFrame, source: DataFrame, spec: Scd2Spec, effective: dt.
     attrs = list(s.tracked) + list(s.carried)
     fixed = dim.filter((F.col(s.id_col) == UNKNOWN_ID) | (F.col(s.current_col) != "Y"))
     current = dim.filter((F.col(s.id_col) != UNKNOWN_ID) & (F.col(s.current_col) == "Y"))
-    # Rows per key after exact repeats collapse; the window shares the join's partitioning.
+    # Partitioned once by the natural key: collapsing exact repeats, counting rows per key
+    # and the join below all reuse that one shuffle.
     per_key = F.count(F.lit(1)).over(Window.partitionBy(*s.key))
-    src = (source.select(*s.key, *attrs).dropDuplicates()
+    src = (source.select(*s.key, *attrs).repartition(*s.key).dropDuplicates()
            .select(*s.key, *[F.col(c).alias(f"_s_{c}") for c in attrs], F.lit(True).alias("_s_hit"),
                    per_key.alias("_s_rows")))
     joined = current.join(src, list(s.key), "full_outer")
