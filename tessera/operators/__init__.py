@@ -1,0 +1,2 @@
+"""Reusable DataFrame building blocks: keys, row aggregates, dimension maintenance and
+table rules."""

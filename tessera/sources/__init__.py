@@ -1,0 +1,2 @@
+"""Readers and writers: parquet tables, versioned snapshot tables, XML order files,
+.xlsx workbooks, delimited text and JDBC."""

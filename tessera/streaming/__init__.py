@@ -1,0 +1 @@
+"""Incremental jobs on Structured Streaming with state kept in versioned tables."""
