@@ -6,7 +6,9 @@
 3. Texts that agree in a band are candidates. A bucket of a band is first compared with one of its
    members only, the one that meets most others. What is linked by that needs no further comparison;
    members outside the pivot's group are then compared with all members of other groups. So a large
-   group of near copies takes as many comparisons as it has members, and no bucket is cut short.
+   group of near copies takes as many comparisons as it has members, and no bucket is cut short. Shingles
+   that only one of these texts has bound how alike it can be to any other, which rules out most
+   pairs of copies that were each changed in their own way.
 4. Candidates are estimated by counting equal bits, corrected for chance collisions, and confirmed on
    their full shingle sets. Connected groups get the smallest document id as their class.
 
@@ -114,6 +116,22 @@ def connected(links: DataFrame) -> DataFrame:
         edges = pin(smaller, "links")
 
 
+def _exploding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_slices(batches):
+        sets = shingle_sets(batch.column("text"))
+        shingles = pa.ListArray.from_arrays(np.cumsum([0] + [len(one) for one in sets]).astype(np.int32),
+                                            np.concatenate(sets).view(np.int64))
+        yield pa.RecordBatch.from_arrays([batch.column("id"), shingles], ["id", "shingles"])
+
+
+def own_shingles(texts: DataFrame) -> DataFrame:
+    """id and ``own``, how many of its shingles no other of ``texts`` (id, text) has."""
+    sets = texts.select("id", "text").mapInArrow(_exploding, "id bigint, shingles array<bigint>")
+    return (sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+            .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("texts")).filter("texts = 1")
+            .groupBy("id").agg(F.count(F.lit(1)).alias("own")))
+
+
 def _confirming(percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text_a"):
@@ -129,9 +147,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept (one document of every class) for all of ``docs``.
     Documents are linked if they share ``percent`` of a hundred of their joint five-word shingles."""
     sketches = pin(sketch(docs), "sketches")
-    sets = pin(sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("print")
+    sets = pin(sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("print", "n_shingles")
                .agg(F.min_by(F.struct("doc_id", "bands", "bits"), "doc_id").alias("one"))
-               .select("print", "one.*"), "distinct_sets")
+               .select("print", "n_shingles", "one.*"), "distinct_sets")
     bits = sets.select(F.col("doc_id").alias("id"), "bits")
     banded = sets.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("held")).filter("held > 1")
@@ -140,7 +158,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     pivots = (members.join(central, "id").groupBy("bucket")
               .agg(F.max_by("id", F.struct("meets", -F.col("id"))).alias("pivot")))
     members = pin(members.join(pivots, "bucket").select("bucket", "id", "pivot"), "buckets")
-    texts = pin(docs.select(F.col("doc_id").alias("id"), "text").join(members.select("id").distinct(), "id")
+    texts = pin(docs.select(F.col("doc_id").alias("id"), "text")
+                 # The candidates grow with the corpus, so they are never sent to every task.
+                 .join(members.select("id").distinct().hint("shuffle_merge"), "id")
                 .dropDuplicates(["id"]), "candidate_texts")
     error = ((percent / 100 * 0.75 + 0.25) * (1 - percent / 100) * 0.75 / _MINIMA) ** 0.5 / 0.75
     likely = estimated_similarity("bits_a", "bits_b") >= percent / 100 - 4 * error
@@ -157,14 +177,23 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     grouped = (members.join(groups, "id", "left").join(groups.toDF("pivot", "of_pivot"), "pivot", "left")
                .select("bucket", "id", F.coalesce("component", "id").alias("grp"),
                        F.coalesce("of_pivot", "pivot").alias("pivot_grp")))
-    strangers = pin(grouped.filter("grp <> pivot_grp").join(bits, "id"), "strangers")
-    open_buckets = strangers.select("bucket").distinct()
-    others = grouped.join(open_buckets, "bucket").join(bits, "id")
-    a = strangers.select("bucket", F.col("id").alias("a"), F.col("grp").alias("grp_a"), F.col("bits").alias("bits_a"))
+    grouped = pin(grouped.join(grouped.filter("grp <> pivot_grp").select("bucket").distinct(), "bucket"), "open_buckets")
+    open_ids = grouped.select("id").distinct()
+    facts = pin(open_ids.join(own_shingles(texts.join(open_ids, "id")), "id", "left")
+                .join(sets.select(F.col("doc_id").alias("id"), "bits", "n_shingles"), "id")
+                .select("id", "bits", F.coalesce("own", F.lit(0)).alias("own"),
+                        (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("rest")), "open_sets")
+    others = grouped.join(facts, "id")
+    a = others.filter("grp <> pivot_grp").select(
+        "bucket", F.col("id").alias("a"), F.col("grp").alias("grp_a"), F.col("bits").alias("bits_a"),
+        F.col("own").alias("own_a"), F.col("rest").alias("rest_a"))
     b = others.select(F.col("bucket").alias("bucket_b"), F.col("id").alias("b"), F.col("grp").alias("grp_b"),
-                      F.col("bits").alias("bits_b"), (F.col("grp") == F.col("pivot_grp")).alias("with_pivot"))
+                      F.col("bits").alias("bits_b"), F.col("own").alias("own_b"), F.col("rest").alias("rest_b"),
+                      (F.col("grp") == F.col("pivot_grp")).alias("with_pivot"))
+    possible = 100 * F.least("rest_a", "rest_b") >= percent * (F.col("own_a") + F.col("own_b")
+                                                                + F.greatest("rest_a", "rest_b"))
     across = (a.join(b, (F.col("bucket") == F.col("bucket_b")) & (F.col("grp_a") != F.col("grp_b"))
-                     & (F.col("with_pivot") | (F.col("a") < F.col("b"))) & likely)
+                     & (F.col("with_pivot") | (F.col("a") < F.col("b"))) & possible & likely)
               .select("a", "b").distinct())
     classes = connected(links.union(confirmed(across)))
     return (sketches.join(sets.select("print", F.col("doc_id").alias("id")), "print", "left")
