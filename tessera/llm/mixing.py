@@ -215,7 +215,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
             kept = batch.set_column(at, "text", texts)
             yield kept.select([name for name in kept.schema.names if name != "_runs"])
 
-    out = docs.join(taken, "doc_id").select(*docs.columns, "_runs").mapInArrow(cut, docs.schema)
+    out = docs.join(taken.hint("shuffle_merge"), "doc_id").select(*docs.columns, "_runs").mapInArrow(cut, docs.schema)
     return out.withColumn("n_chars", F.char_length("text").cast("bigint")) if "n_chars" in docs.columns else out
 
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.training import Adam, fold, sample_per_label, sigmoid
+from tessera.llm.training import Adam, fold, labelled_texts, sigmoid
 from tessera.llm.words import Texts, in_slices, texts_of
 from tessera.sources.tables import read_table
 
@@ -116,16 +116,17 @@ def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(bags, pa.binary())], ["label", "passages"])
 
 
-def fit_quality_model(rows: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> AttentionModel | None:
-    """Train on ``rows`` (doc_id, text, label 0 or 1). Documents are encoded on the executors."""
-    chosen = (sample_per_label(rows.filter("label IS NOT NULL"), "label", rows_per_label)
-              .select(F.col("label").cast("int").alias("label"), F.col("text").cast("string").alias("text"))
+def fit_quality_model(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> AttentionModel | None:
+    """Train on the texts of ``docs`` that ``labels`` (doc_id, label 0 or 1) covers. They are encoded on the
+    executors."""
+    chosen = (labelled_texts(docs, labels.filter(F.col("label").isin(0, 1)), rows_per_label)
+              .select(F.col("label").cast("int").alias("label"), "text")
               .mapInArrow(_encoded, "label int, passages binary").collect())
-    labels = np.array([row["label"] for row in chosen], float)
-    if len(set(labels)) < 2:
+    known = np.array([row["label"] for row in chosen], float)
+    if len(set(known)) < 2:
         return None
     width = _KINDS ** 2 + 2
-    return train_attention([np.frombuffer(row["passages"], np.float32).reshape(-1, width) for row in chosen], labels)
+    return train_attention([np.frombuffer(row["passages"], np.float32).reshape(-1, width) for row in chosen], known)
 
 
 def score_quality(docs: DataFrame, model: AttentionModel | None, prior: float = 0.5) -> DataFrame:
@@ -147,6 +148,6 @@ def run_quality_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     held_out = fold(F.col("doc_id"), 5) == 0
     labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label")).filter(~held_out)
-    model = fit_quality_model(docs.filter(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_quality_model(docs.filter(~held_out), labels)
     return (score_quality(docs, model)
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))

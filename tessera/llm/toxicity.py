@@ -26,8 +26,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tessera.llm.training import Adam, fold, sample_per_label, sigmoid
+from tessera.llm.training import Adam, fold, labelled_texts, sigmoid
 from tessera.llm.words import Texts, Words, hash_words, in_slices, texts_of, words_of
 from tessera.sources.tables import read_table
 
@@ -173,24 +174,24 @@ class ToxicityModel:
         return sigmoid(self.curve["a"] * margin + self.curve["c"])
 
 
-def fit_toxicity(rows: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> ToxicityModel | None:
-    """Train on ``rows`` (doc_id, text, label 0 or 1)."""
-    rows = rows.filter(F.col("label").isin(0, 1) & (F.length("text") <= TRAINED_CHARS))
-    chosen = sample_per_label(rows, "label", rows_per_label).select("text", "label").collect()
-    labels = np.array([row["label"] for row in chosen], float)
-    if len(set(labels)) < 2:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> ToxicityModel | None:
+    """Train on the texts of ``docs`` that ``labels`` (doc_id, label 0 or 1) covers."""
+    labels = labels.filter(F.col("label").isin(0, 1))
+    chosen = labelled_texts(docs.filter(F.length("text") <= TRAINED_CHARS), labels, rows_per_label).collect()
+    known = np.array([row["label"] for row in chosen], float)
+    if len(set(known)) < 2:
         return None
-    return ToxicityModel([row["text"] for row in chosen], labels, rows.agg(F.avg("label")).first()[0])
+    return ToxicityModel([row["text"] for row in chosen], known, labels.agg(F.avg("label")).first()[0])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
-    """doc_id and score of every document."""
+    """``docs`` with their ``toxicity``, 0 to 1."""
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             scores = model.scores(texts_of(batch.column("text"))) if model else np.zeros(batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
-    return (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .mapInArrow(scored, "doc_id bigint, score double"))
+            yield batch.append_column("toxicity", pa.array(scores))
+    docs = docs.drop("toxicity")
+    return docs.mapInArrow(scored, T.StructType([*docs.schema.fields, T.StructField("toxicity", T.DoubleType())]))
 
 
 def run_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,6 +199,6 @@ def run_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     held_out = fold(F.col("doc_id"), 5) == 0
     labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("label")).filter(~held_out)
-    model = fit_toxicity(docs.filter(~held_out).select("doc_id", "text").join(labels, "doc_id"))
-    return (score_toxicity(docs, model)
+    model = fit_toxicity(docs.filter(~held_out), labels)
+    return (score_toxicity(docs.select("doc_id", "text"), model).withColumnRenamed("toxicity", "score")
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))

@@ -13,12 +13,26 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 def sample_per_label(rows: DataFrame, label: str, most: int) -> DataFrame:
-    """At most ``most`` rows of each label value, chosen by a hash of the document id. Each task keeps
-    only its own candidates, so a common label is never gathered whole."""
+    """At most ``most`` rows of each label value, chosen by a hash of the document id. Labels are counted
+    first, and of a common label only about twice as many rows as needed are looked at together."""
+    counts = {row[label]: row["count"] for row in rows.groupBy(label).count().collect()}
+    share = F.lit(0.0)
+    for value, count in counts.items():
+        share = F.when(F.col(label) == F.lit(value), F.lit(2.0 * most / count)).otherwise(share)
+    place = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000))
+    rows = rows.filter(place < share * 1_000_000 + 1)
     order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
     return rows.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= most).drop("_rank")
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """doc_id, text and label of at most ``most`` documents per label. Ids are chosen first, so that only
+    their texts move."""
+    known = labels.filter("label IS NOT NULL").join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = sample_per_label(known.select("doc_id", "label"), "label", most)
+    return docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
+
+
 class Adam:
     """Adam steps over a dict of arrays, changed in place."""
 
