@@ -17,21 +17,19 @@ from tessera.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the labelled ones, does not reject."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
-    rejected = score_toxicity(docs, model).filter("score >= 0.5").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+    return score_toxicity(docs, fit_toxicity(docs, labels)).filter("toxicity < 0.5").drop("toxicity")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near copies."""
     copies = near_duplicates(docs).filter("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    return docs.join(copies.hint("shuffle_merge"), "doc_id", "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
     leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    return docs.join(leaks.hint("shuffle_merge"), "doc_id", "left_anti")
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
