@@ -180,21 +180,24 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     grouped = pin(grouped.join(grouped.filter("grp <> pivot_grp").select("bucket").distinct(), "bucket"), "open_buckets")
     open_ids = grouped.select("id").distinct()
     facts = pin(open_ids.join(own_shingles(texts.join(open_ids, "id")), "id", "left")
-                .join(sets.select(F.col("doc_id").alias("id"), "bits", "n_shingles"), "id")
-                .select("id", "bits", F.coalesce("own", F.lit(0)).alias("own"),
+                .join(sets.select(F.col("doc_id").alias("id"), "bits", "bands", "n_shingles"), "id")
+                .select("id", "bits", "bands", F.coalesce("own", F.lit(0)).alias("own"),
                         (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("rest")), "open_sets")
     others = grouped.join(facts, "id")
     a = others.filter("grp <> pivot_grp").select(
         "bucket", F.col("id").alias("a"), F.col("grp").alias("grp_a"), F.col("bits").alias("bits_a"),
-        F.col("own").alias("own_a"), F.col("rest").alias("rest_a"))
+        F.col("own").alias("own_a"), F.col("rest").alias("rest_a"), F.col("bands").alias("bands_a"))
     b = others.select(F.col("bucket").alias("bucket_b"), F.col("id").alias("b"), F.col("grp").alias("grp_b"),
                       F.col("bits").alias("bits_b"), F.col("own").alias("own_b"), F.col("rest").alias("rest_b"),
+                      F.col("bands").alias("bands_b"),
                       (F.col("grp") == F.col("pivot_grp")).alias("with_pivot"))
     possible = 100 * F.least("rest_a", "rest_b") >= percent * (F.col("own_a") + F.col("own_b")
                                                                 + F.greatest("rest_a", "rest_b"))
+    # A pair that meets in several buckets is taken up in one of them.
+    here = F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("bucket")
     across = (a.join(b, (F.col("bucket") == F.col("bucket_b")) & (F.col("grp_a") != F.col("grp_b"))
-                     & (F.col("with_pivot") | (F.col("a") < F.col("b"))) & possible & likely)
-              .select("a", "b").distinct())
+                     & (F.col("with_pivot") | (F.col("a") < F.col("b"))) & possible & likely & here)
+              .select("a", "b"))
     classes = connected(links.union(confirmed(across)))
     return (sketches.join(sets.select("print", F.col("doc_id").alias("id")), "print", "left")
             .join(classes, "id", "left")
