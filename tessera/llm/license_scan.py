@@ -21,6 +21,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import pin
 from tessera.sources.tables import read_table
 
 #: Usual wording of license notices, by the license that they name.
@@ -75,9 +76,11 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, cont
     the first word of the window that holds most of them."""
     spark, templates = docs.sparkSession, templates or TEMPLATES
     plain = F.regexp_replace(F.lower(F.col("text").cast("string")), _PUNCTUATION, "")
+    anchors = "|".join(anchor_words(templates))
     texts = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), plain.alias("plain"))
-             .filter(F.col("plain").rlike("|".join(map(re.escape, anchor_words(templates)))))
+             .filter(F.col("plain").rlike(rf"(?:^|\s)(?:{anchors})(?:\s|$)"))
              .select("doc_id", F.filter(F.split("plain", r"\s+"), lambda word: word != "").alias("words")))
+    texts = pin(texts, "license_texts")  # read once for every length of template
     by_length: dict[int, list[tuple[str, list[str]]]] = {}
     for name, text in templates.items():
         words = _words(text)
