@@ -10,6 +10,7 @@ Jobs that publish tables write them under the session's ``spark.checkpoint.dir``
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from tessera.plans import approx, models, orders, quality, sales, warehouse
@@ -32,6 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("out_dir", nargs="?")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--root", default=None, help="folder of the published tables; a load continues from what it holds")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     available = jobs()
@@ -42,7 +44,9 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job or missing folders; jobs: {', '.join(sorted(available))}")
     from tessera.session import build_session
     spark = build_session(args.master, f"tessera-{args.job}")
-    available[args.job](spark, args.tables_dir).write.mode("overwrite").parquet(args.out_dir)
+    job = available[args.job]
+    options = {"root": args.root} if args.root and "root" in inspect.signature(job).parameters else {}
+    job(spark, args.tables_dir, **options).write.mode("overwrite").parquet(args.out_dir)
     return 0
 
 

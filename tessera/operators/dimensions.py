@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.operators.keys import assign_keys, with_dense_index
+from tessera.operators.keys import assign_keys, with_dense_index, next_key
+from tessera.operators.rows import one_row_per_key
 from tessera.session import pin
 
 OPEN_START = dt.date(1900, 1, 1)
@@ -81,6 +82,7 @@ def scd1_merge(dim: DataFrame, source: DataFrame, key_cols: Sequence[str], attr_
     day = _lit(load_day) if load_day is not None else F.current_date()
     special = dim.filter(F.col(id_col) == UNKNOWN_ID)
     members = dim.filter(F.col(id_col) != UNKNOWN_ID)
+    source = one_row_per_key(source.select(*key_cols, *attr_cols), key_cols)
     src = source.select(*key_cols, *[F.col(c).alias(f"_s_{c}") for c in attr_cols], F.lit(True).alias("_s_hit"))
     joined = members.join(src, list(key_cols), "left")
     hit = F.col("_s_hit").isNotNull()
@@ -162,12 +164,7 @@ def scd2_merge(dim: DataFrame, source: DataFrame, spec: Scd2Spec, effective: dt.
         *s.key, *[F.col(f"_s_{c}").alias(c) for c in attrs],
         F.when(F.col("_kind") == "new", F.lit(OPEN_START)).otherwise(d).alias(s.start_col),
         F.when(F.col("_kind") == "new", F.lit(1)).otherwise(F.col(s.version_col) + 1).alias(s.version_col))
-    # One aggregate gives both the number of new rows and the highest id in use.
-    sizes = (fresh.select(F.lit(1).alias("_new"), F.lit(None).cast("bigint").alias("_id"))
-             .unionByName(dim.select(F.lit(0).alias("_new"), F.col(s.id_col).cast("bigint").alias("_id")))
-             .agg(F.sum("_new").alias("new"), F.max("_id").alias("top")).first())
-    numbered = with_dense_index(fresh, list(s.key), index_col=s.id_col, start=(sizes["top"] or 0) + 1,
-                                pin_input=False, known_rows=sizes["new"] or 0)
+    numbered = with_dense_index(fresh, list(s.key), index_col=s.id_col, start=next_key(dim, s.id_col))
     added = shaped(numbered, {s.end_col: F.lit(OPEN_END), s.current_col: F.lit("Y"), s.stamp_col: day})
     return fixed.unionByName(kept).unionByName(corrected).unionByName(closed).unionByName(added)
 

@@ -9,10 +9,6 @@ count per partition (a table with as many rows as partitions, so its size is bou
 gives each partition its offset, and ``offset + position`` is the global row number.
 The order columns must form a total order for the numbering to be independent of how
 the input is split.
-
-Inputs that are counted and found small (new dimension members of a load, result lists)
-are numbered by an ordered window in one task instead: below ``SMALL_INPUT_ROWS`` that is
-cheaper than sampling range bounds, and the count is the size check that makes it safe.
 """
 
 from __future__ import annotations
@@ -23,11 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root, pin
+from tessera.session import checkpoint_root
 
 _LOCAL_BITS = 33
-# Largest input numbered in a single task; anything larger takes the distributed path.
-SMALL_INPUT_ROWS = 2_000_000
 
 
 def _as_cols(order_by: Sequence[str | Column]) -> list[Column]:
@@ -35,23 +29,10 @@ def _as_cols(order_by: Sequence[str | Column]) -> list[Column]:
 
 
 def with_dense_index(df: DataFrame, order_by: Sequence[str | Column], index_col: str = "seq",
-                     start: int = 1, small_rows: int = SMALL_INPUT_ROWS, pin_input: bool = True,
-                     known_rows: int | None = None) -> DataFrame:
-    """Add ``index_col`` = start, start+1, ... following ``order_by`` (a total order).
-    The input is pinned first so the size check and the numbering do not each compute
-    it; callers whose input is already a cheap read of a pinned table pass
-    ``pin_input=False``, and callers that already counted it pass ``known_rows``."""
+                     start: int = 1) -> DataFrame:
+    """Add ``index_col`` = start, start+1, ... following ``order_by`` (a total order). The rows are
+    written once, with their positions."""
     order = _as_cols(order_by)
-    if pin_input:
-        df = pin(df, "numbering")
-    rows = known_rows if known_rows is not None else (df.count() if small_rows > 0 else None)
-    if small_rows > 0 and rows <= small_rows:
-        return df.withColumn(index_col, (F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1))
-                             .cast("bigint"))
-    return _distributed_index(df, order, index_col, start)
-
-
-def _distributed_index(df: DataFrame, order: list[Column], index_col: str, start: int) -> DataFrame:
     spark = df.sparkSession
     pinned = f"{checkpoint_root(spark)}/tessera-keys/{uuid.uuid4().hex}"
     (df.repartitionByRange(*order)
@@ -85,6 +66,6 @@ def next_key(dim: DataFrame | None, id_col: str = "id") -> int:
 
 
 def assign_keys(rows: DataFrame, order_by: Sequence[str | Column], after: DataFrame | None = None,
-                id_col: str = "id", pin_input: bool = True) -> DataFrame:
+                id_col: str = "id") -> DataFrame:
     """Give ``rows`` ids continuing after the highest id of ``after``, in ``order_by`` order."""
-    return with_dense_index(rows, order_by, index_col=id_col, start=next_key(after, id_col), pin_input=pin_input)
+    return with_dense_index(rows, order_by, index_col=id_col, start=next_key(after, id_col))

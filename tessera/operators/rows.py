@@ -59,3 +59,15 @@ def chunked_ordered_concat(df: DataFrame, keys: Sequence[str], value: str, order
     totals = [F.sum("_rows").alias(count_col)] if count_col else []
     out = partial.groupBy(*keys).agg(*totals, ordered_concat("_part", ["_chunk"], sep).alias(out_col))
     return out.select(*keys, *([count_col] if count_col else []), out_col)
+
+
+def one_row_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` without exact repeats. Rows that share a key but differ fail the job: either could be right."""
+    others = [c for c in rows.columns if c not in keys]
+    if not others:
+        return rows.distinct()
+    row = F.struct(*others)
+    ends = rows.groupBy(*keys).agg(F.min(row).alias("_low"), F.max(row).alias("_high"))
+    conflict = F.raise_error(F.concat(F.lit("different rows for one key: "), F.to_json(F.struct(*keys))))
+    checked = ends.withColumn("_row", F.when(F.col("_low").eqNullSafe(F.col("_high")), F.col("_low")).otherwise(conflict))
+    return checked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*rows.columns)

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
+from tessera.operators.rows import one_row_per_key
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -97,6 +99,7 @@ def update_by_key(target: DataFrame, rows: DataFrame, keys: Sequence[str], set_c
     """Overwrite ``set_cols`` of the target rows whose key appears in ``rows``; never
     insert. Returns (next state of the target, keys of ``rows`` that match no target
     row), so a missing key can be reported as an error instead of passing silently."""
+    rows = one_row_per_key(rows.select(*keys, *set_cols), keys)
     src = rows.select(*keys, *[F.col(c).alias(f"_u_{c}") for c in set_cols], F.lit(True).alias("_u_hit"))
     joined = target.join(src, list(keys), "left")
     hit = F.col("_u_hit").isNotNull()

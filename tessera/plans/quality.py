@@ -127,10 +127,9 @@ def insert_products(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def number_customers_dense(customers: DataFrame) -> DataFrame:
-    """Customers numbered 1..n by (last name, name, id), always on the distributed path."""
+    """Customers numbered 1..n by (last name, name, id)."""
     order = [F.rtrim("cus_lastname"), F.rtrim("cus_name"), F.col("cus_id")]
-    return with_dense_index(customers.select("cus_id", "cus_lastname", "cus_name"), order, "seq",
-                            small_rows=0).select("cus_id", "seq")
+    return with_dense_index(customers.select("cus_id", "cus_lastname", "cus_name"), order, "seq").select("cus_id", "seq")
 
 
 # -- wrappers ---------------------------------------------------------------------------------

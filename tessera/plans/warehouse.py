@@ -356,17 +356,17 @@ def product_flags(products: DataFrame) -> DataFrame:
     """Junk attributes of each puzzle, read from its name and description: glows in the
     dark, 3D, wooden, panoramic, and the number of puzzles in the box."""
     text = F.lower(F.concat_ws(" ", F.col("pro_name"), F.col("pro_description")))
-    count = F.regexp_extract(text, r"(\d+)\s*(?:puzzles|in\s*1)", 1)
+    count = F.regexp_extract(text, r"\b(\d+)\s*(?:puzzles\b|in\s*1\b)", 1)
     def yes_no(cond: Column) -> Column:
         return F.when(cond, "Y").otherwise("N")
 
     return products.filter(F.rtrim("pro_type") == "PUZZLE").select(
         F.rtrim("pro_code").alias("pro_code"), F.rtrim("man_code").alias("man_code"),
-        yes_no(text.contains("glow")).alias("glows_in_dark"),
+        yes_no(text.rlike(r"\bglow(s|ing)?\b")).alias("glows_in_dark"),
         yes_no(text.rlike(r"\b3d\b")).alias("is_3d"),
-        yes_no(text.contains("wood")).alias("wooden"),
-        yes_no(text.contains("panoram")).alias("is_panoramic"),
-        F.when(F.length(count) > 0, count.cast("int")).otherwise(F.lit(1)).alias("nr_puzzles"))
+        yes_no(text.rlike(r"\bwood(en)?\b")).alias("wooden"),
+        yes_no(text.rlike(r"\bpanorama?(ic)?\b")).alias("is_panoramic"),
+        F.coalesce(count.try_cast("int"), F.lit(1)).alias("nr_puzzles"))
 
 
 JUNK_PRODUCT_DIM = T.StructType([

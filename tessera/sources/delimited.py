@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 def write_delimited(df: DataFrame, path: str, sep: str = ";", header: bool = True,
                     line_sep: str = "\n", single_file: bool = False,
                     order_by: Sequence[str | Column] | None = None) -> None:
-    out = df.orderBy(*order_by) if order_by else df
-    if single_file:
-        out = out.coalesce(1)
+    out = df.repartition(1) if single_file else df
+    if order_by:
+        out = out.sortWithinPartitions(*order_by) if single_file else out.orderBy(*order_by)
     (out.write.mode("overwrite")
         .option("sep", sep)
         .option("header", header)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.plans import warehouse as wh
+from tessera.streaming.orders import MAX_FILE_AGE
 from tessera.sources.snapshots import SnapshotTable
 
 CHANGE_FILE_SCHEMA = T.StructType([
@@ -49,6 +50,6 @@ def product_history_stream(spark: SparkSession, products: DataFrame, source_dir:
             table.publish(wh.next_puzzle_load(dim, changes, effective), version)
 
     stream = (spark.readStream.schema(CHANGE_FILE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-              .option("recursiveFileLookup", "true").parquet(source_dir))
+              .option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE).parquet(source_dir))
     return (stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

@@ -114,8 +114,8 @@ def test_new_members_continue_after_gaps_and_ignore_partitioning(spark):
 
 def test_distributed_numbering_equals_window_numbering(spark):
     df = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("k"), (F.col("id") % 3).alias("g"))
-    small = {r["k"]: r["seq"] for r in with_dense_index(df, ["k"]).collect()}
-    big = {r["k"]: r["seq"] for r in with_dense_index(df.repartition(9), ["k"], small_rows=0).collect()}
+    small = {r["k"]: r["seq"] for r in with_dense_index(df.coalesce(1), ["k"]).collect()}
+    big = {r["k"]: r["seq"] for r in with_dense_index(df.repartition(9), ["k"]).collect()}
     assert small == big == {k: k + 1 for k in range(5000)}
 
 

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import numpy as np
 
 from oracle import duckdb_rows
@@ -12,17 +14,19 @@ def test_forecast_equals_a_least_squares_fit_with_zero_weeks(spark, sf001):
         "WHERE man_code IS NOT NULL AND prod_code IS NOT NULL) "
         "SELECT rtrim(man_code), rtrim(prod_code), date_trunc('week', CAST(strptime(ordersdate, '%Y%m%d') AS DATE)), "
         "count(*) FROM l GROUP BY 1, 2, 3", sf001)
+    _, days = duckdb_rows("SELECT max(CAST(strptime(ordersdate, '%Y%m%d') AS DATE)) FROM order_feed", sf001)
     last = max(r[2] for r in rows)
-    n = models.HISTORY_WEEKS
+    last -= dt.timedelta(days=7 * (days[0][0].weekday() != 6))
+    n = (last - min(r[2] for r in rows)).days // 7 + 1
     series: dict = {}
     for man, prod, week, lines in rows:
         x = n - 1 - (last - week).days // 7
-        if x >= 0:
+        if x < n:
             series.setdefault((man, prod), np.zeros(n))[x] = lines
     _, catalogue = duckdb_rows("SELECT rtrim(man_code), rtrim(pro_code) FROM products", sf001)
     checked = 0
-    for key in set(series) & {tuple(r) for r in catalogue}:
-        slope, intercept = np.polyfit(np.arange(n), series[key], 1)
+    for key in {tuple(r) for r in catalogue}:
+        slope, intercept = np.polyfit(np.arange(n), series.get(key, np.zeros(n)), 1)
         for h in range(1, models.HORIZON_WEEKS + 1):
             expected = max(0.0, intercept + slope * (n - 1 + h))
             assert abs(got[(*key, h)] - expected) < 1e-9
@@ -66,7 +70,7 @@ def test_theme_suggestions_equal_a_brute_force_naive_bayes(spark, sf01):
     docs = {}
     for code, man, name, desc, theme in rows:
         text = " ".join(x for x in (name, desc) if x is not None).lower()
-        docs[(code, man)] = (theme, Counter(t for t in re.split(r"[^\w]+|_", text) if len(t) >= 2))
+        docs[(code, man)] = (theme, Counter(t for t in re.split(r"[^\w]+|_", text) if t))
     counts, n_docs = {}, Counter()
     for theme, tokens in docs.values():
         if theme is not None:
@@ -75,7 +79,7 @@ def test_theme_suggestions_equal_a_brute_force_naive_bayes(spark, sf01):
     vocabulary = {t for c in counts.values() for t in c}
     expected = {}
     for key, (theme, tokens) in docs.items():
-        if theme is not None or not tokens:
+        if theme is not None:
             continue
         scores = {}
         for th, c in counts.items():
@@ -85,10 +89,9 @@ def test_theme_suggestions_equal_a_brute_force_naive_bayes(spark, sf01):
             scores[th] = (math.log(n_docs[th] / sum(n_docs.values()))
                           + sum(n * math.log(c[t] + 1) for t, n in tokens.items() if t in c)
                           - sum(tokens.values()) * norm)
-        if scores:
-            expected[key] = max(scores.values())
+        expected[key] = max(scores.values(), default=None)
     got = {(r["pro_code"], r["man_code"]): r["score"]
            for r in models.run_theme_classifier(spark, sf01).collect()}
     assert set(got) == set(expected) and expected
     for key, score in expected.items():
-        assert abs(got[key] - score) < 1e-6
+        assert got[key] is score is None or abs(got[key] - score) < 1e-6
