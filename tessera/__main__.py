@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from tessera.plans import approx, models, orders, quality, sales, warehouse
+from tessera.plans import approx, loads, models, orders, quality, sales, service, warehouse
 
-MODULES = (orders, warehouse, sales, quality, approx, models)
+MODULES = (orders, service, warehouse, sales, loads, quality, approx, models)
 
 
 def jobs() -> dict:

@@ -8,7 +8,7 @@ the big shuffles carry one row per (key, date) instead of one per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import date_key
@@ -17,7 +17,7 @@ from tessera.operators.rows import route
 from tessera.plans import warehouse as wh
 from tessera.sources.snapshots import SnapshotTable, write_split
 from tessera.sources.tables import Tables
-from tessera.session import run_folder
+from tessera.session import pin, run_folder
 
 AMOUNT = "decimal(18,2)"
 
@@ -101,14 +101,16 @@ def load_sales_fact(invoices: DataFrame, invoice_lines: DataFrame, products: Dat
 
 def load_puzzle_sales_fact(invoices: DataFrame, invoice_lines: DataFrame, products: DataFrame,
                            customers: DataFrame, city_history: DataFrame, manufacturer_dim: DataFrame,
-                           puzzle_history: DataFrame, junk_product_dim: DataFrame) -> DataFrame:
+                           puzzle_history: DataFrame, junk_product_dim: DataFrame, product_sheets: DataFrame,
+                           piece_bands: DataFrame) -> DataFrame:
     """Units of puzzles sold per (day, manufacturer, region version, puzzle version,
     product junk member, piece band); lines of other products are not puzzle sales."""
     makers = (manufacturer_dim.filter(F.col("id") != 0).groupBy("id_js")
               .agg(F.max("id").alias("id_manufacturer")))
-    flags = wh.product_flags(products).join(junk_product_dim, wh.JUNK_PRODUCT_KEY, "left").select(
+    flags = wh.product_flags(products, product_sheets).join(junk_product_dim, wh.JUNK_PRODUCT_KEY, "left").select(
         "pro_code", "man_code", F.coalesce("id", F.lit(0)).alias("id_junk_prod"))
-    bands = wh.assign_piece_bands(products).select("pro_code", "man_code", "id_pieces")
+    bands = wh.assign_piece_bands(products, wh.piece_band_list(piece_bands)).select(
+        "pro_code", "man_code", "id_pieces")
     puzzles = flags.join(bands, ["pro_code", "man_code"])
     daily = (_dated_lines(invoices, invoice_lines).join(puzzles, ["pro_code", "man_code"])
              .groupBy("invoice_number", "inv_date", "pro_code", "man_code", "id_junk_prod", "id_pieces")
@@ -125,6 +127,64 @@ def load_puzzle_sales_fact(invoices: DataFrame, invoice_lines: DataFrame, produc
             .agg(F.sum("quantity").cast("bigint").alias("quantity")))
 
 
+def sales_cube(invoices: DataFrame, invoice_lines: DataFrame, customers: DataFrame, city_history: DataFrame,
+               puzzle_history: DataFrame) -> DataFrame:
+    """Invoices, units and amount for every subset of {region, theme, year}; null stands for all.
+
+    An invoice has one region and one year but lines of several themes. So invoices are counted twice, per
+    (region, theme, year) and per (region, year); both counts add up over the other columns, and only these two
+    small tables are expanded into subtotals."""
+    regions = city_history.select(F.col("id").alias("id_region"), "region")
+    inv = (invoice_regions(invoices, customers, city_history).join(regions, "id_region", "left")
+           .select("invoice_number", F.coalesce("region", F.lit(wh.NA)).alias("region"), F.year("inv_date").alias("year")))
+    lines = _dated_lines(invoices, invoice_lines)
+    product_day = ["pro_code", "man_code", "inv_date"]
+    versions = as_of_lookup(lines.select(*product_day).distinct(), puzzle_history,
+                            [("pro_code", "id_js_prod"), ("man_code", "id_js_man")], "inv_date", "id_puzzle")
+    themes = puzzle_history.filter("id <> 0").select(F.col("id").alias("id_puzzle"), "theme")
+    themed = versions.join(themes, "id_puzzle", "left").select(*product_day, "theme")
+    per_invoice = (lines.join(themed, product_day)
+                   .groupBy("invoice_number", F.coalesce("theme", F.lit(wh.NA)).alias("theme"))
+                   .agg(F.sum("cant_prod").alias("units"), F.sum("price").alias("amount")))
+    sums = [F.sum("invoices").cast("bigint").alias("invoices"), F.sum("units").cast("bigint").alias("units"),
+            F.sum("amount").cast(AMOUNT).alias("amount")]
+    cells = pin(per_invoice.withColumn("invoices", F.lit(1)).join(inv, "invoice_number")
+                .groupBy("region", "theme", "year").agg(*sums), "sales_cells")
+    counts = (inv.join(invoice_lines, "invoice_number", "left_semi").groupBy("region", "year")
+              .agg(F.count(F.lit(1)).alias("invoices")))
+    all_themes = cells.groupBy("region", "year").agg(*sums[1:]).join(counts, ["region", "year"])
+    out = ["region", "theme", "year", "invoices", "units", "amount"]
+    by_theme = cells.groupingSets([["region", "theme", "year"], ["region", "theme"], ["theme", "year"], ["theme"]],
+                                  "region", "theme", "year").agg(*sums)
+    return by_theme.select(*out).union(
+        all_themes.cube("region", "year").agg(*sums).withColumn("theme", F.lit(None).cast("string")).select(*out))
+
+
+def bought_together(invoice_lines: DataFrame, products: DataFrame, n: int = 4) -> DataFrame:
+    """The ``n`` products most often on the same invoices as each product, ties by code.
+
+    A pair is counted once, in code order, and mirrored after counting. The work grows with the pairs on
+    single invoices, which hold few products each."""
+    def codes(rows: DataFrame) -> list:
+        return [F.rtrim(rows["pro_code"]).alias("pro_code"), F.rtrim(rows["man_code"]).alias("man_code")]
+
+    sold = invoice_lines.filter("cant_prod > 0").select("invoice_number", *codes(invoice_lines))
+    held = (sold.join(products.select(*codes(products)), ["pro_code", "man_code"], "left_semi").distinct()
+            .select("invoice_number", F.struct("pro_code", "man_code").alias("one")))
+    other = held.select(F.col("invoice_number").alias("_invoice"), F.col("one").alias("other"))
+    pairs = (held.join(other, (F.col("invoice_number") == F.col("_invoice")) & (F.col("one") < F.col("other")))
+             .groupBy("one", "other").agg(F.count(F.lit(1)).alias("invoices")))
+    both = pairs.union(pairs.select("other", "one", "invoices"))
+    order = Window.partitionBy("one").orderBy(F.desc("invoices"), "other")
+    kept = both.withColumn("position", F.row_number().over(order)).filter(F.col("position") <= n).select(
+        "one.*", "position", F.col("other.man_code").alias("with_man_code"), F.col("other.pro_code").alias("with_pro_code"),
+        "invoices")
+    names = products.select(F.rtrim("man_code").alias("with_man_code"), F.rtrim("pro_code").alias("with_pro_code"),
+                            F.rtrim("pro_name").alias("with_name"))
+    return kept.join(names, ["with_man_code", "with_pro_code"]).select(
+        "man_code", "pro_code", "position", "with_man_code", "with_pro_code", "with_name", "invoices")
+
+
 def invoice_total_mismatch(invoices: DataFrame, invoice_lines: DataFrame) -> DataFrame:
     """Invoices whose stated total differs from the sum of their line amounts."""
     totals = _line_totals(invoice_lines)
@@ -209,14 +269,27 @@ def run_load_puzzle_sales_fact(spark: SparkSession, tables_dir: str) -> DataFram
     t = Tables(spark, tables_dir)
     root = run_folder(spark, "load_puzzle_sales_fact")
     makers = SnapshotTable(spark, f"{root}/lk_manufacturers").publish(wh.load_manufacturer_dim(t.manufacturers))
-    junk = SnapshotTable(spark, f"{root}/lk_junk_prod").publish(wh.load_junk_product_dim(t.products))
+    junk = SnapshotTable(spark, f"{root}/lk_junk_prod").publish(
+        wh.load_junk_product_dim(t.products, t.product_sheets))
     puzzles = wh.build_product_history(t.products, t.product_changes, SnapshotTable(spark, f"{root}/lk_puzzles"))
     fact = load_puzzle_sales_fact(t.invoices, t.invoice_lines, t.products, t.customers,
-                                  _city_history(spark, t, root), makers, puzzles, junk)
+                                  _city_history(spark, t, root), makers, puzzles, junk, t.product_sheets, t.piece_bands)
     fact.write.mode("append").parquet(f"{root}/ft_puzz_sales")
     return spark.read.parquet(f"{root}/ft_puzz_sales")
 
 
+def run_sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    root = run_folder(spark, "sales_cube")
+    puzzles = wh.build_product_history(t.products, t.product_changes, SnapshotTable(spark, f"{root}/lk_puzzles"))
+    return sales_cube(t.invoices, t.invoice_lines, t.customers, _city_history(spark, t, root), puzzles)
+
+
+def run_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return bought_together(t.invoice_lines, t.products)
+
+
 def run_invoice_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return invoice_total_mismatch(t.invoices, t.invoice_lines)

@@ -300,11 +300,14 @@ def load_time_dim(invoices: DataFrame) -> DataFrame:
         F.date_format("d", "MMMM").alias("month_desc"), F.date_format("d", "MMM").alias("month_short_desc"))
 
 
-def load_theme_dim(products: DataFrame) -> DataFrame:
-    """One member per distinct trimmed puzzle theme, ids in theme order."""
+THEME_DIM = T.StructType([T.StructField("id", T.LongType()), T.StructField("theme", T.StringType())])
+
+
+def load_theme_dim(products: DataFrame, dim: DataFrame | None = None) -> DataFrame:
+    """One member per distinct trimmed puzzle theme, ids in theme order; later loads only add unseen themes."""
     themes = (products.filter(F.rtrim("pro_type") == "PUZZLE")
-              .select(F.rtrim("pro_theme").alias("theme")).filter(F.col("theme").isNotNull()).distinct())
-    return with_dense_index(themes, ["theme"], index_col="id").select("id", "theme")
+              .select(F.rtrim("pro_theme").alias("theme")).filter(F.col("theme").isNotNull()))
+    return add_new_members(dim if dim is not None else empty_like(products.sparkSession, THEME_DIM), themes, ["theme"])
 
 
 JUNK_SALES_DIM = T.StructType([
@@ -321,30 +324,27 @@ def load_junk_sales_dim(invoices: DataFrame, dim: DataFrame | None = None) -> Da
     return add_new_members(dim, pairs, ["buy_method", "payment_method"])
 
 
-# Piece-count bands of the puzzle catalogue: lower bound, upper bound (inclusive), label.
-PIECE_BANDS = [
-    (1, 0, 499, "up to 499 pieces"),
-    (2, 500, 999, "500 to 999 pieces"),
-    (3, 1000, 1999, "1000 to 1999 pieces"),
-    (4, 2000, 2999, "2000 to 2999 pieces"),
-    (5, 3000, 4999, "3000 to 4999 pieces"),
-    (6, 5000, 2147483647, "5000 pieces or more"),
-]
+def piece_band_list(piece_bands: DataFrame) -> list[tuple]:
+    """(band_no, band_min, band_max, band_desc) of the shop's few bands, the parameters of the assignment."""
+    return [tuple(r) for r in piece_bands.select("band_no", "band_min", "band_max", F.rtrim("band_desc"))
+            .distinct().orderBy("band_no").collect()]
 
 
-def pieces_dim(spark: SparkSession) -> DataFrame:
-    schema = "id bigint, min int, max int, description string"
-    rows = PIECE_BANDS + [(0, None, None, NA)]
-    return spark.createDataFrame(rows, schema)
+def pieces_dim(piece_bands: DataFrame) -> DataFrame:
+    """The band dimension with its unknown member."""
+    bands = piece_bands.select(F.col("band_no").cast("bigint").alias("id"), F.col("band_min").alias("min"),
+                               F.col("band_max").alias("max"), F.rtrim("band_desc").alias("description")).distinct()
+    return with_unknown_member(bands, {"description": NA})
 
 
-def assign_piece_bands(products: DataFrame) -> DataFrame:
-    """Each puzzle with its piece band id and label (0 and 'N/A' when the piece count is
-    unknown). The bands are a fixed list, so the lookup is a CASE expression evaluated
-    in the scan, not a join."""
+def assign_piece_bands(products: DataFrame, bands: list[tuple]) -> DataFrame:
+    """Each puzzle with its piece band id and label (0 and 'N/A' when the piece count is unknown or in no
+    band). ``bands`` is a short list, so the lookup is a CASE expression in the scan, not a join."""
     band_id, label = F.lit(0).cast("bigint"), F.lit(NA)
-    for band, low, high, text in reversed(PIECE_BANDS):
-        inside = F.col("pro_pieces").between(low, high)
+    for band, low, high, text in reversed(bands):
+        inside = F.col("pro_pieces") >= low
+        if high is not None:
+            inside &= F.col("pro_pieces") <= high
         band_id, label = F.when(inside, F.lit(band).cast("bigint")).otherwise(band_id), \
             F.when(inside, F.lit(text)).otherwise(label)
     puzzles = products.filter(F.rtrim("pro_type") == "PUZZLE")
@@ -352,21 +352,17 @@ def assign_piece_bands(products: DataFrame) -> DataFrame:
                           "pro_pieces", band_id.alias("id_pieces"), label.alias("band"))
 
 
-def product_flags(products: DataFrame) -> DataFrame:
-    """Junk attributes of each puzzle, read from its name and description: glows in the
-    dark, 3D, wooden, panoramic, and the number of puzzles in the box."""
-    text = F.lower(F.concat_ws(" ", F.col("pro_name"), F.col("pro_description")))
-    count = F.regexp_extract(text, r"\b(\d+)\s*(?:puzzles\b|in\s*1\b)", 1)
-    def yes_no(cond: Column) -> Column:
-        return F.when(cond, "Y").otherwise("N")
-
-    return products.filter(F.rtrim("pro_type") == "PUZZLE").select(
-        F.rtrim("pro_code").alias("pro_code"), F.rtrim("man_code").alias("man_code"),
-        yes_no(text.rlike(r"\bglow(s|ing)?\b")).alias("glows_in_dark"),
-        yes_no(text.rlike(r"\b3d\b")).alias("is_3d"),
-        yes_no(text.rlike(r"\bwood(en)?\b")).alias("wooden"),
-        yes_no(text.rlike(r"\bpanorama?(ic)?\b")).alias("is_panoramic"),
-        F.coalesce(count.try_cast("int"), F.lit(1)).alias("nr_puzzles"))
+def product_flags(products: DataFrame, product_sheets: DataFrame) -> DataFrame:
+    """Junk attributes of each puzzle from its maker's data sheet: glows in the dark, 3D, wooden, panoramic
+    ('N/A' when unknown), and the number of puzzles in the box (0 when unknown)."""
+    puzzles = products.filter(F.rtrim("pro_type") == "PUZZLE").select(
+        F.rtrim("pro_code").alias("pro_code"), F.rtrim("man_code").alias("man_code"))
+    flags = {"glows_in_dark": "glows_in_dark", "is_3d": "is_3d", "is_wooden": "wooden", "is_panoramic": "is_panoramic"}
+    sheets = product_sheets.select(F.rtrim("pro_code").alias("pro_code"), F.rtrim("man_code").alias("man_code"),
+                                   *[F.col(c).alias(name) for c, name in flags.items()], "nr_puzzles").distinct()
+    return puzzles.join(sheets, ["pro_code", "man_code"], "left").select(
+        "pro_code", "man_code", *[F.coalesce(name, F.lit(NA)).alias(name) for name in flags.values()],
+        F.coalesce("nr_puzzles", F.lit(0)).alias("nr_puzzles"))
 
 
 JUNK_PRODUCT_DIM = T.StructType([
@@ -376,11 +372,11 @@ JUNK_PRODUCT_DIM = T.StructType([
 JUNK_PRODUCT_KEY = ["glows_in_dark", "is_3d", "wooden", "is_panoramic", "nr_puzzles"]
 
 
-def load_junk_product_dim(products: DataFrame, dim: DataFrame | None = None) -> DataFrame:
+def load_junk_product_dim(products: DataFrame, product_sheets: DataFrame, dim: DataFrame | None = None) -> DataFrame:
     """One member per flag combination seen among puzzles; later loads add unseen ones."""
     spark = products.sparkSession
     dim = dim if dim is not None else empty_like(spark, JUNK_PRODUCT_DIM)
-    return add_new_members(dim, product_flags(products).select(*JUNK_PRODUCT_KEY), JUNK_PRODUCT_KEY)
+    return add_new_members(dim, product_flags(products, product_sheets).select(*JUNK_PRODUCT_KEY), JUNK_PRODUCT_KEY)
 
 
 # -- wrappers ---------------------------------------------------------------------------------
@@ -452,7 +448,7 @@ def run_load_time_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_load_theme_dim(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     table = _table(spark, "load_theme_dim", "lk_themes", root)
-    return table.publish(load_theme_dim(Tables(spark, tables_dir).products))
+    return table.publish(load_theme_dim(Tables(spark, tables_dir).products, table.read()))
 
 
 def run_load_junk_sales_dim(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -462,11 +458,15 @@ def run_load_junk_sales_dim(spark: SparkSession, tables_dir: str, root: str | No
 
 def run_load_junk_product_dim(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     table = _table(spark, "load_junk_product_dim", "lk_junk_prod", root)
-    return table.publish(load_junk_product_dim(Tables(spark, tables_dir).products, table.read()))
+    t = Tables(spark, tables_dir)
+    return table.publish(load_junk_product_dim(t.products, t.product_sheets, table.read()))
 
 
-def run_load_pieces_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return assign_piece_bands(Tables(spark, tables_dir).products)
+def run_load_pieces_dim(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the band dimension and return the band of every puzzle."""
+    t = Tables(spark, tables_dir)
+    _table(spark, "load_pieces_dim", "lk_pieces", root).publish(pieces_dim(t.piece_bands))
+    return assign_piece_bands(t.products, piece_band_list(t.piece_bands))
 
 
 def run_latest_change_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("order_feed", "products", "product_changes", "customers", "cities", "countries",
-          "manufacturers", "region_sheets", "invoices", "invoice_lines")
+          "manufacturers", "region_sheets", "invoices", "invoice_lines", "product_sheets", "piece_bands")
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

@@ -1,24 +1,19 @@
 """Dimensions and facts whose exact output is this library's own design, checked
-against brute-force versions computed in Python or DuckDB."""
-
-import re
+against plain statements in DuckDB."""
 
 from oracle import duckdb_rows
 from tessera.plans import sales, warehouse
 
 
-def test_piece_bands_match_a_brute_force_assignment(spark, odd):
-    got = {(r["pro_code"], r["man_code"]): r["id_pieces"] for r in warehouse.run_load_pieces_dim(spark, odd).collect()}
-    _, rows = duckdb_rows("SELECT rtrim(pro_code), rtrim(man_code), pro_pieces FROM products "
-                          "WHERE rtrim(pro_type) = 'PUZZLE'", odd)
-    expected = {}
-    for code, man, pieces in rows:
-        band = 0
-        for band_id, low, high, _ in warehouse.PIECE_BANDS:
-            if pieces is not None and low <= pieces <= high:
-                band = band_id
-        expected[(code, man)] = band
-    assert got == expected
+def test_piece_bands_match_a_range_join(spark, odd, tmp_path):
+    got = {(r["pro_code"], r["man_code"]): r["id_pieces"]
+           for r in warehouse.run_load_pieces_dim(spark, odd, str(tmp_path)).collect()}
+    _, rows = duckdb_rows(
+        "SELECT rtrim(pro_code), rtrim(man_code), coalesce(band_no, 0) FROM products LEFT JOIN piece_bands "
+        "ON pro_pieces >= band_min AND pro_pieces <= coalesce(band_max, pro_pieces) WHERE rtrim(pro_type) = 'PUZZLE'", odd)
+    assert got == {(code, man): band for code, man, band in rows}
+    dim = spark.read.parquet(f"{tmp_path}/lk_pieces/v=000001")
+    assert {r["id"] for r in dim.collect()} >= set(got.values()) | {0}
 
 
 def test_junk_product_members_are_the_distinct_flag_combinations(spark, odd, tmp_path):
@@ -26,16 +21,12 @@ def test_junk_product_members_are_the_distinct_flag_combinations(spark, odd, tmp
     rows = [tuple(r) for r in dim.collect()]
     combos = [r[1:] for r in rows]
     assert len(combos) == len(set(combos)) and sorted(r[0] for r in rows) == list(range(1, len(rows) + 1))
-    assert [r[1:] for r in sorted(rows)] == sorted(combos)
-    _, products = duckdb_rows("SELECT pro_name, pro_description FROM products WHERE rtrim(pro_type) = 'PUZZLE'", odd)
-    expected = set()
-    for name, desc in products:
-        text = " ".join(x for x in (name, desc) if x is not None).lower()
-        count = re.search(r"(\d+)\s*(?:puzzles|in\s*1)", text)
-        expected.add(("Y" if "glow" in text else "N", "Y" if re.search(r"\b3d\b", text) else "N",
-                      "Y" if "wood" in text else "N", "Y" if "panoram" in text else "N",
-                      int(count.group(1)) if count else 1))
-    assert set(combos) == expected
+    _, expected = duckdb_rows(
+        "SELECT DISTINCT coalesce(glows_in_dark, 'N/A'), coalesce(is_3d, 'N/A'), coalesce(is_wooden, 'N/A'), "
+        "coalesce(is_panoramic, 'N/A'), coalesce(nr_puzzles, 0) FROM products p LEFT JOIN product_sheets s "
+        "ON rtrim(s.pro_code) = rtrim(p.pro_code) AND rtrim(s.man_code) = rtrim(p.man_code) "
+        "WHERE rtrim(pro_type) = 'PUZZLE'", odd)
+    assert set(combos) == set(expected)
     again = warehouse.run_load_junk_product_dim(spark, odd, str(tmp_path / "wh"))
     assert sorted(tuple(r) for r in again.collect()) == sorted(rows)
 
