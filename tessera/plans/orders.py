@@ -10,8 +10,6 @@ Each job is a function of DataFrames; the ``run_*`` wrappers read the parquet ta
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +23,6 @@ CODES = ["man_code", "prod_code"]
 # land in a single join task.
 CANDIDATE_SALTS = 16
 
-LOG = logging.getLogger(__name__)
-
 
 def order_lines(order_feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per order element, with ``columns`` (default: all) besides the element
@@ -452,8 +448,8 @@ def run_dedup_order_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_validate_order_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Classify every element once and write clean and quarantined lines as two tables
-    in one pass (a folder per status); return the quarantined lines and print the
-    count per reason."""
+    in one pass (a folder per status), and the number of quarantined lines per reason as
+    a table beside them; return the quarantined lines."""
     from tessera.session import run_folder
     from tessera.sources.snapshots import write_split
     t = Tables(spark, tables_dir)
@@ -462,6 +458,6 @@ def run_validate_order_feed(spark: SparkSession, tables_dir: str, out_dir: str |
     split = write_split(checked.withColumn("_bad", F.col("reason").isNotNull()), out_dir,
                         "_bad", "quarantine", "clean")
     quarantined = split["quarantine"]
-    for row in quarantined.groupBy("reason").count().collect():
-        LOG.info("validate_order_feed: %s: %d", row["reason"], row["count"])
+    (quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+     .write.mode("overwrite").parquet(f"{out_dir}-report"))
     return quarantined.select(*ELEMENT, "reason")

@@ -3,7 +3,6 @@ workbook checks, catalogue change batches and bulk inserts with defaults."""
 
 from __future__ import annotations
 
-import logging
 
 from functools import reduce
 
@@ -47,7 +46,6 @@ PRODUCTS_LAYOUT = T.StructType([
     T.StructField("pro_stock", T.IntegerType()), T.StructField("pro_stock_min", T.IntegerType()),
     T.StructField("pro_stock_max", T.IntegerType())])
 
-LOG = logging.getLogger(__name__)
 
 
 def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
@@ -126,6 +124,14 @@ def insert_products(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return insert_with_defaults(rows, PRODUCTS_LAYOUT, PRODUCT_DEFAULTS)
 
 
+def publish_inserted_products(rows: DataFrame, root: str) -> DataFrame:
+    """Insert partial catalogue rows; publish the complete rows and the rejected ones as two tables below
+    ``root`` and return the former."""
+    inserted, rejected = insert_products(rows)
+    SnapshotTable(rows.sparkSession, f"{root}/rejected_products").publish(rejected)
+    return SnapshotTable(rows.sparkSession, f"{root}/inserted_products").publish(inserted)
+
+
 def number_customers_dense(customers: DataFrame) -> DataFrame:
     """Customers numbered 1..n by (last name, name, id)."""
     order = [F.rtrim("cus_lastname"), F.rtrim("cus_name"), F.col("cus_id")]
@@ -155,14 +161,14 @@ def run_product_change_misses(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def run_apply_product_changes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Replace the managed products table with its next state, staged as a new
-    version, and report the changes that name no product."""
+    version, and publish the changes that name no product."""
     t = Tables(spark, tables_dir)
-    table = SnapshotTable(spark, f"{root or run_folder(spark, 'apply_product_changes')}/products")
+    root = root or run_folder(spark, "apply_product_changes")
+    table = SnapshotTable(spark, f"{root}/products")
     current = table.read()
     if current is None:
         current = table.publish(spark.read.parquet(table_path(tables_dir, "products")), 1)
-    misses = product_change_misses(t.product_changes, current).count()
-    LOG.info("apply_product_changes: %d changes name no product", misses)
+    SnapshotTable(spark, f"{root}/missed_changes").publish(product_change_misses(t.product_changes, current))
     return table.publish(apply_product_changes(current, t.product_changes), cluster_by=["pro_code", "man_code"])
 
 

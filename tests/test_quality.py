@@ -1,7 +1,7 @@
 import pytest
 
 from oracle import assert_same_rows, duckdb_rows
-from tessera.plans import approx, quality
+from tessera.plans import approx, orders, quality
 from tessera.plans.sql import statement
 
 QUALITY_JOBS = [
@@ -89,3 +89,16 @@ def test_approx_quantiles_within_rank_tolerance(spark, data_root, tables):
             target = math.ceil(p * n)
             positions = [i + 1 for i, v in enumerate(values) if v == got[theme][col]]
             assert positions and min(abs(pos - target) for pos in positions) <= max(1, 0.01 * n)
+
+
+def test_rows_with_a_bad_price_are_published_as_rejected(spark, tmp_path):
+    rows = spark.createDataFrame([("P1", "AA", "one", "Cats", "1.50"), ("P2", "AA", "two", "Cats", "cheap")],
+                                 "pro_code string, man_code string, pro_name string, pro_theme string, pro_sel_price string")
+    inserted = quality.publish_inserted_products(rows, str(tmp_path))
+    rejected = spark.read.parquet(f"{tmp_path}/rejected_products/v=000001")
+    assert [r["pro_code"] for r in inserted.collect()] == ["P1"] and [r["pro_code"] for r in rejected.collect()] == ["P2"]
+
+
+def test_quarantined_lines_are_counted_per_reason(spark, odd, tmp_path):
+    lines = orders.run_validate_order_feed(spark, odd, f"{tmp_path}/feed").groupBy("reason").count().collect()
+    assert {(r[0], r[1]) for r in spark.read.parquet(f"{tmp_path}/feed-report").collect()} == {(r[0], r[1]) for r in lines}
