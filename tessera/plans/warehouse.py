@@ -23,6 +23,7 @@ from tessera.operators.dimensions import (
 from tessera.operators.keys import with_dense_index
 from tessera.sources.snapshots import SnapshotTable
 from tessera.sources.tables import Tables
+from tessera.sources.workbooks import read_sheet
 from tessera.session import pin, run_folder
 
 NA = "N/A"
@@ -188,11 +189,11 @@ def net_changes(product_changes: DataFrame, by_batch: bool = True, with_counts:
 
 
 def apply_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """Puzzle state (id_js_prod, id_js_man, name, theme) after a batch's net changes;
-    changes naming no puzzle are ignored."""
+    """The puzzles of ``state`` (id_js_prod, id_js_man, name, theme) that a batch names, as they are after
+    its net changes; changes naming no puzzle are ignored."""
     c = changes.select(F.col("pro_code").alias("id_js_prod"), F.col("man_code").alias("id_js_man"),
                        "new_theme", "new_name")
-    return (state.join(c, ["id_js_prod", "id_js_man"], "left")
+    return (state.join(c, ["id_js_prod", "id_js_man"])
             .select("id_js_prod", "id_js_man", F.coalesce("new_name", "name").alias("name"),
                     F.coalesce("new_theme", "theme").alias("theme")))
 
@@ -218,7 +219,7 @@ def first_puzzle_load(products: DataFrame, today: dt.date | None = None) -> Data
 
 def next_puzzle_load(dim: DataFrame, changes_of_batch: DataFrame, effective: dt.date,
                      today: dt.date | None = None) -> DataFrame:
-    """Apply one batch's net changes to the current versions and load the result."""
+    """Apply one batch's net changes to the current versions and load the puzzles that it names."""
     state = dim.filter((F.col("id") != 0) & (F.col("current") == "Y")).select(
         "id_js_prod", "id_js_man", "name", "theme")
     return scd2_merge(dim, apply_changes(state, changes_of_batch), PUZZLE_SPEC, effective, load_stamp(today))
@@ -391,10 +392,12 @@ def run_load_region_dim(spark: SparkSession, tables_dir: str, root: str | None =
     return table.publish(load_region_dim(t.cities, t.countries, table.read()))
 
 
-def run_load_region_dim_enriched(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def load_region_dim_from_workbook(spark: SparkSession, tables_dir: str, workbook: str,
+                                  root: str | None = None) -> DataFrame:
+    """Load the city dimension with the regions that the 'regions' sheet of ``workbook`` (.xlsx) gives countries."""
     t = Tables(spark, tables_dir)
-    table = _table(spark, "load_region_dim_enriched", "lk_regions", root)
-    regions = sheet_regions(t.region_sheets, 1)
+    table = _table(spark, "load_region_dim_from_workbook", "lk_regions", root)
+    regions = sheet_regions(read_sheet(spark, workbook, "regions", ["country", "region"]))
     return table.publish(load_region_dim(t.cities, t.countries, table.read(), regions))
 
 

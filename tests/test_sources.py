@@ -9,6 +9,7 @@ from tessera.operators.tables import TableSpec
 from tessera.sources.delimited import read_delimited, write_delimited
 from tessera.sources.jdbc import split_rejects
 from tessera.sources.snapshots import SnapshotTable, write_split
+from tessera.sources.tables import Tables
 from tessera.sources.workbooks import read_sheet, sheet_rows
 from tessera.sources.xml import read_order_xml
 
@@ -65,7 +66,7 @@ def test_xml_reader_keeps_codes_as_written_and_tolerates_missing_files(spark, tm
     assert dict(inferred.dtypes)["prod_code"] != "string"
 
 
-def _workbook(rows):
+def workbook_of(rows):
     sheet = "".join(
         f'<row r="{i}">' + "".join(
             f'<c r="{col}{i}" t="inlineStr"><is><t xml:space="preserve">{v}</t></is></c>'
@@ -89,7 +90,7 @@ def _workbook(rows):
 
 
 def test_workbook_reader_picks_the_named_sheet_and_skips_blank_rows(spark, tmp_path):
-    content = _workbook([("country", "region"), ("Norvania  ", "North"), (None, None), ("Estmark", None)])
+    content = workbook_of([("country", "region"), ("Norvania  ", "North"), (None, None), ("Estmark", None)])
     assert sheet_rows(content, "regions")[0] == (1, ["country", "region"])
     (tmp_path / "regions_2.xlsx").write_bytes(content)
     df = read_sheet(spark, str(tmp_path / "*.xlsx"), "regions", ["country", "region"])
@@ -106,3 +107,12 @@ def test_rejects_are_split_off_before_a_database_write(spark):
     assert sorted(r["id"] for r in ok.collect()) == [1, 5]
     assert sorted((r["id"], r["err_code"], r["err_field"]) for r in rejected.collect()) == [
         (2, "NULL", "name"), (3, "WIDTH", "name"), (4, "DUPLICATE", "id"), (5, "DUPLICATE", "id")]
+
+
+def test_the_order_feed_is_read_by_its_declared_columns(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "ABC", "20240101")], "ordernumber long, man_code string, ordersdate string")
+    rows.withColumn("comment", F.lit("not declared")).write.parquet(str(tmp_path / "order_feed.parquet"))
+    feed = Tables(spark, str(tmp_path)).order_feed
+    assert feed.columns == ["ordernumber", "idcus", "man_code", "prod_code", "ordersdate", "feed_file", "received_at",
+                            "line_in_file"]
+    assert [(r["ordernumber"], r["idcus"], r["man_code"]) for r in feed.collect()] == [(1, None, "ABC")]
