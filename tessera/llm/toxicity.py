@@ -4,13 +4,15 @@ Two strings are alike under the kernel when they share many subsequences of thre
 subsequence counts less the wider its gaps are. An insult keeps most of its subsequences when characters
 are put between its letters, so ``id-iot``, ``idxiot`` and ``i d i o t`` stay close to ``idiot``.
 
-The kernel compares the words of a text with a fixed set of landmark strings, word beginnings that mark
-labelled toxic texts, and the Nyström map turns those similarities into coordinates. The
-similarity of a text to a landmark is its mean over the words, so long texts are not judged by their length;
-a linear support vector machine separates the texts, and a logistic curve turns its margin into a score.
+Every text is read in windows of 32 words, one every 16 words. The kernel compares the words of a window with a
+fixed set of landmark strings, word beginnings that mark labelled toxic texts, and the Nyström map turns
+those similarities into coordinates. A linear support vector machine judges every window, and a text is as
+toxic as its worst one, so a single insult counts the same in a note and in a book. A logistic
+curve turns the margin into a score.
 
-Landmarks and machine are learnt from a bounded number of labelled rows per label
-(``rows_per_label``); scoring reads whole texts and nothing but texts.
+Labels are given for whole texts. The machine learns from one window of each, the one that it finds worst, and
+chooses anew after each round of training. Landmarks and machine are learnt from a bounded number of labelled
+rows per label (``rows_per_label``); scoring reads whole texts and nothing but texts.
 
 Null and empty texts have no similarity to any landmark and get the score of such texts. Repeated rows get equal
 scores. Without both labels every score is 0. An empty table gives no rows.
@@ -36,6 +38,9 @@ ROWS_PER_LABEL = 1500
 LANDMARKS = 48
 #: Longest text used for training, in characters; longer ones are only scored.
 TRAINED_CHARS = 30_000
+#: Windows are two blocks long and start at every block.
+BLOCK_WORDS = 16
+_ROUNDS = 5
 _DECAY = 0.7
 _SPAN = 5
 _START = 31
@@ -58,7 +63,7 @@ def spelled_words(texts: Texts) -> tuple[Words, np.ndarray]:
 
 
 def density(amount: np.ndarray | float, words: np.ndarray | float) -> np.ndarray | float:
-    """A text's similarity from the sum over its words: in proportion to the mean, flattened for high values;
+    """The similarity of some words from the sum over them: in proportion to the mean, flattened for high values;
     a few words more or less in a very short text make little difference."""
     return np.log1p(50 * amount / (words + 20))
 
@@ -96,27 +101,40 @@ class LandmarkKernel:
         self.known = self.table.any(axis=1)
         self.table /= np.maximum((self.table ** 2).sum(axis=0), 1e-9)
         values, vectors = np.linalg.eigh(self.of_texts(strings))
-        self.whiten = vectors / np.sqrt(np.maximum(values, 0.05))
-
-    def of_texts(self, texts: Texts) -> np.ndarray:
-        """Similarity of every text to every landmark."""
-        words, of_text = spelled_words(texts)
-        out = np.zeros((len(texts), len(self.landmarks)))
-        if not len(of_text):
-            return out
+        self.whiten = (vectors / np.sqrt(np.maximum(values, 0.05))).astype(np.float32)
+
+    def of_windows(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """Similarity of every window to every landmark, and the first window of each text. A text without
+        words has one window."""
+        words, _ = spelled_words(texts)
+        blocks = np.maximum(-(-words.per_text // BLOCK_WORDS), 1)
+        of_text = np.repeat(np.arange(len(texts)), blocks)
+        inside = np.arange(len(of_text)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+        size = np.minimum(words.per_text[of_text] - inside * BLOCK_WORDS, BLOCK_WORDS)
+        sums = np.zeros((len(of_text), len(self.landmarks)), np.float32)
+        filled = np.flatnonzero(size)
+        if len(filled):
+            sums[filled] = np.add.reduceat(self._of_words(texts, words), (np.cumsum(size) - size)[filled])
+        followed = np.flatnonzero(of_text[1:] == of_text[:-1])
+        sums[followed] += sums[followed + 1]
+        size[followed] += size[followed + 1]
+        whole = (inside == 0) | (inside < blocks[of_text] - 1)
+        windows = np.maximum(blocks - 1, 1)
+        return density(sums[whole], size[whole, None]), np.cumsum(windows) - windows
+
+    def _of_words(self, texts: Texts, words: Words) -> np.ndarray:
         _, one, row = np.unique(hash_words(texts, words), return_index=True, return_inverse=True)
         alike = np.zeros((len(one), len(self.landmarks)), np.float32)
         for string, code, weight in subsequences(texts, words.start[one], words.end[one], self.known):
             if len(string):
                 begins = np.flatnonzero(np.concatenate(([True], string[1:] != string[:-1])))
                 alike[string[begins]] += weight * np.add.reduceat(self.table[code], begins)
-        alike = np.minimum(alike, 1) ** 4
-        filled = np.flatnonzero(words.per_text)
-        out[filled] = np.add.reduceat(alike[row], (np.cumsum(words.per_text) - words.per_text)[filled])
-        return density(out, words.per_text[:, None])
+        return (np.minimum(alike, 1) ** 4)[row]
 
-    def coordinates(self, texts: Texts) -> np.ndarray:
-        return self.of_texts(texts) @ self.whiten
+    def of_texts(self, texts: Texts) -> np.ndarray:
+        """The highest similarity that any window of a text has to each landmark."""
+        similar, first = self.of_windows(texts)
+        return np.maximum.reduceat(similar, first) if len(first) else similar
 
 
 def choose_landmarks(texts: list[str], labels: np.ndarray, most: int = LANDMARKS, least: float = 3.5) -> list[str]:
@@ -148,20 +166,36 @@ def choose_landmarks(texts: list[str], labels: np.ndarray, most: int = LANDMARKS
     return chosen or [max(sums[1], key=strength, default="")]
 
 
+def worst_windows(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The window with the highest value of each text."""
+    of_text = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(values))))
+    return np.lexsort((-values, of_text))[first]
+
+
 class ToxicityModel:
     def __init__(self, texts: list[str], labels: np.ndarray, prior: float, seed: int = 11):
         self.kernel = LandmarkKernel(choose_landmarks(texts, labels))
-        x = np.concatenate([self.kernel.coordinates(texts_of(pa.array(texts[at:at + 200], pa.string())))
-                            for at in range(0, len(texts), 200)])
-        self.scale = x.std(axis=0) + 1e-3
-        x = x / self.scale
+        parts = [self.kernel.of_windows(texts_of(pa.array(texts[at:at + 200], pa.string())))
+                 for at in range(0, len(texts), 200)]
+        similar = np.concatenate([part for part, _ in parts])
+        before = np.cumsum([0] + [len(part) for part, _ in parts])
+        first = np.concatenate([start + at for (_, start), at in zip(parts, before)])
         side, share = 2 * labels - 1, labels.mean()
         weight = np.where(labels == 1, prior / share, (1 - prior) / (1 - share))
-        self.machine = {"w": np.zeros(x.shape[1]), "b": np.zeros(1)}
-        steps = Adam(self.machine, 0.02)
-        for _ in range(600):
-            short = (side * (x @ self.machine["w"] + self.machine["b"]) < 1) * weight * side / len(x)
-            steps.apply({"w": 1e-3 * self.machine["w"] - short @ x, "b": -short.sum(keepdims=True)})
+        windows = similar @ self.kernel.whiten
+        self.scale = windows.std(axis=0) + 1e-3
+        windows /= self.scale
+        self.machine = {"w": np.zeros(windows.shape[1]), "b": np.zeros(1)}
+        # Before there is a machine, the window most like all landmarks together is the worst.
+        worst = worst_windows(similar.sum(axis=1), first)
+        for _ in range(_ROUNDS):
+            x = windows[worst]
+            steps = Adam(self.machine, 0.02)
+            for _ in range(600):
+                short = (side * (x @ self.machine["w"] + self.machine["b"]) < 1) * weight * side / len(x)
+                steps.apply({"w": 1e-3 * self.machine["w"] - short @ x, "b": -short.sum(keepdims=True)})
+            worst = worst_windows(windows @ self.machine["w"], first)
+        x = windows[worst]
         margin = x @ self.machine["w"] + self.machine["b"]
         self.curve = {"a": np.ones(1), "c": np.zeros(1)}
         steps = Adam(self.curve, 0.05)
@@ -170,7 +204,10 @@ class ToxicityModel:
             steps.apply({"a": (error * margin).sum(keepdims=True), "c": error.sum(keepdims=True)})
 
     def scores(self, texts: Texts) -> np.ndarray:
-        margin = self.kernel.coordinates(texts) / self.scale @ self.machine["w"] + self.machine["b"]
+        """The score of the worst window of each text."""
+        similar, first = self.kernel.of_windows(texts)
+        margins = similar @ (self.kernel.whiten @ (self.machine["w"] / self.scale)) + self.machine["b"]
+        margin = np.maximum.reduceat(margins, first) if len(first) else margins
         return sigmoid(self.curve["a"] * margin + self.curve["c"])
 
 

@@ -1,5 +1,6 @@
 """Trained operators on held-out documents, and on odd rows."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -43,3 +44,21 @@ def test_gapped_insults_stay_close():
     kernel = toxicity.LandmarkKernel(["idiot", "scum"])
     near = kernel.of_texts(texts_of(pa.array(["idiot", "id-iot", "i d i o t", "idxiot", "the best of all"])))[:, 0]
     assert near[0] == near[1] == near[2] > near[3] > 3 * near[4]
+
+
+def test_one_insult_decides_at_any_length():
+    """All texts are made up for the test."""
+    rng = np.random.default_rng(3)
+    words = np.array([a + b + c for a in ("ta", "ber", "lon", "fi") for b in ("no", "ra", "gel") for c in ("n", "ver", "sa")])
+
+    def text(size, *insults):
+        plain = rng.choice(words, size).tolist()
+        for at, insult in zip(rng.integers(0, size, len(insults)), insults):
+            plain.insert(at, insult)
+        return " ".join(plain)
+
+    insult = "you are an idiot and scum"
+    texts = [text(size, *[insult] * (i % 2)) for i, size in enumerate(rng.integers(20, 400, 400))]
+    model = toxicity.ToxicityModel(texts, np.arange(400) % 2.0, 0.1)
+    scores = model.scores(texts_of(pa.array([text(n, *found) for n in (30, 1000, 10_000) for found in ((), (insult,))] + [None])))
+    assert (scores >= 0.5).tolist() == [False, True] * 3 + [False]
