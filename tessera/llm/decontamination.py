@@ -1,12 +1,14 @@
 """Find benchmark passages in documents, also when they were reworded.
 
 1. Documents are read as passages of 32 words, every 16 words. Words that the benchmark uses are weighed by
-   TF-IDF, with document frequencies counted over the whole corpus.
+   TF-IDF, with document frequencies counted over the whole corpus. Words in runs that the benchmark has too
+   are left out of all statistics, so copies of an item, however many, do not make its words look common.
 2. A randomised singular value decomposition of all passages gives a latent space: every task adds up
    its part of the product of the term matrix with itself and a random matrix, and the small sums are
    decomposed on the driver.
-3. Every passage is compared with every benchmark item by the cosine in that space. The items are the stated
-   set of queries; they are taken in blocks of ``ITEM_BLOCK``.
+3. Every passage is compared with every passage of every benchmark item by the cosine in that space. The items
+   are the stated set of queries; they are taken in blocks of ``ITEM_BLOCK``. A passage that holds the rarest
+   three words in a row of an item is a candidate at any cosine, so no verbatim copy is missed.
 4. A candidate counts if the surrounding words hold enough of the item's answer terms and share a
    longest common subsequence of words with the item of at least ``least_common`` of its length.
 
@@ -31,11 +33,13 @@ from tessera.sources.tables import read_table
 TERM_BITS = 15
 RANK = 128
 BLOCK_WORDS = 16
+RUN_WORDS = 3
 ITEM_BLOCK = 5000
 LEAST_COSINE = 0.4
 _ANSWER_TERMS = 6
-#: Tasks that hand their sums to the driver; more are added up on the executors first.
+#: Sums that one task adds up; the driver gets the last one only.
 _FAN_IN = 32
+_RUN_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +73,7 @@ def _summed(docs: DataFrame, shape: tuple[int, ...], add: Callable[[pa.RecordBat
 
     parts = docs.mapInArrow(first, "part binary")
     tasks = docs.rdd.getNumPartitions()
-    while tasks > _FAN_IN:
+    while tasks > 1:
         tasks = -(-tasks // _FAN_IN)
         parts = parts.repartition(tasks).mapInArrow(further, "part binary")
     out = np.zeros(shape, np.float64)
@@ -94,6 +98,54 @@ def block_sums(vectors: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> tu
     return out, blocks
 
 
+def passages_of(item: np.ndarray) -> list[np.ndarray]:
+    """The item in pieces of two blocks, one from every block on."""
+    return [item[at:at + 2 * BLOCK_WORDS] for at in range(0, max(len(item) - BLOCK_WORDS, 1), BLOCK_WORDS)]
+
+
+def runs_of(item: np.ndarray) -> np.ndarray:
+    """A row for every three words in a row; a shorter item is one run."""
+    return np.lib.stride_tricks.sliding_window_view(item, min(RUN_WORDS, len(item)))
+
+
+class RunIndex:
+    """Finds the runs of words of some items in texts."""
+
+    def __init__(self, runs: list[np.ndarray]):
+        self.by_size = []
+        for size in sorted({rows.shape[1] for rows in runs}):
+            chosen = [(item, rows) for item, rows in enumerate(runs) if rows.shape[1] == size]
+            keys = (np.concatenate([rows for _, rows in chosen]) * _RUN_FACTORS[:size]).sum(axis=1, dtype=np.uint64)
+            items = np.repeat([item for item, _ in chosen], [len(rows) for _, rows in chosen])
+            order = np.argsort(keys, kind="stable")
+            possible = np.zeros(1 << 20, bool)
+            possible[keys >> np.uint64(44)] = True
+            self.by_size.append((size, keys[order], items[order], possible))
+
+    def find(self, hashes: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For every length of runs: the length, the first word of each run found and its item."""
+        ends = np.cumsum(counts)
+        for size, keys, items, possible in self.by_size:
+            if len(hashes) < size:
+                continue
+            rolled = hashes[:len(hashes) - size + 1] * _RUN_FACTORS[0]
+            for j in range(1, size):
+                rolled += hashes[j:len(hashes) - size + 1 + j] * _RUN_FACTORS[j]
+            at = np.flatnonzero(possible[rolled >> np.uint64(44)])
+            at = at[at + size <= ends[np.searchsorted(ends, at, "right")]]
+            low, high = np.searchsorted(keys, rolled[at]), np.searchsorted(keys, rolled[at], "right")
+            times = high - low
+            yield size, np.repeat(at, times), items[np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())]
+
+    def outside(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Which words lie in none of the runs."""
+        out = np.ones(len(hashes), bool)
+        for size, at, _ in self.find(hashes, counts):
+            for j in range(size):
+                out[at + j] = False
+        return out
+
+
 @dataclass
 class LatentSpace:
     """``basis`` maps weighed terms to latent coordinates; terms outside the benchmark have none."""
@@ -104,27 +156,30 @@ class LatentSpace:
 def fit_latent_space(docs: DataFrame, items: list[np.ndarray], rank: int = RANK, seed: int = 7) -> LatentSpace:
     """Decompose the passages of all ``docs`` over the words of ``items``."""
     size = 1 << TERM_BITS
+    shared = RunIndex([np.unique(runs_of(item), axis=0) for item in items])
 
     def count(batch: pa.RecordBatch, out: np.ndarray) -> None:
         hashes, counts = word_hashes(batch.column("text"))
-        of_text = np.repeat(np.arange(len(counts)), counts)
-        out[:size] += np.bincount(np.unique(of_text * size + terms_of(hashes)) % size, minlength=size)
+        own = shared.outside(hashes, counts)
+        of_text = np.repeat(np.arange(len(counts)), counts)[own]
+        out[:size] += np.bincount(np.unique(of_text * size + terms_of(hashes[own])) % size, minlength=size)
         out[size] += len(counts)
 
     counted = _summed(docs, (size + 1,), count)
-    rarity = np.log((counted[size] + 1) / (counted[:size] + 1)).astype(np.float32)
-    weight = np.zeros(size, np.float32)
+    # Above 0 also for words of every document, or items made of them could not be found.
+    rarity = np.log(1 + (counted[size] + 1) / (counted[:size] + 1)).astype(np.float32)
+    weight = np.zeros(size + 1, np.float32)
     used = np.unique(terms_of(np.concatenate(items)))
     weight[used] = rarity[used]
     random = np.random.default_rng(seed).normal(size=(len(used), rank)).astype(np.float32)
-    place = np.full(size, len(used))
+    place = np.full(size + 1, len(used))
     place[used] = np.arange(len(used))
     projected = np.zeros((size + 1, rank), np.float32)
     projected[used] = random * weight[used, None]
 
     def multiply(batch: pa.RecordBatch, out: np.ndarray) -> None:
         hashes, counts = word_hashes(batch.column("text"))
-        terms = terms_of(hashes)
+        terms = np.where(shared.outside(hashes, counts), terms_of(hashes), size)
         sums, blocks = block_sums(projected, terms, counts)
         of_word = np.repeat(np.arange(len(sums)), np.minimum(
             BLOCK_WORDS, np.repeat(counts, blocks) - BLOCK_WORDS * (np.arange(len(sums)) - np.repeat(
@@ -137,8 +192,8 @@ def fit_latent_space(docs: DataFrame, items: list[np.ndarray], rank: int = RANK,
             out[rows[begins]] += np.add.reduceat(sums[of_word[held]], begins) * weight[used[rows[begins]], None]
 
     product = _summed(docs, (len(used), rank), multiply)
-    for item in items:  # the benchmark's own passages belong to the collection
-        terms = terms_of(item)
+    for passage in (one for item in items for one in passages_of(item)):  # they belong to the collection, once
+        terms = terms_of(passage)
         np.add.at(product, place[terms], weight[terms, None] * projected[terms].sum(axis=0))
     values, vectors = np.linalg.eigh(random.T @ product)
     sound = values > 1e-6 * max(values.max(), 1e-12)
@@ -190,7 +245,11 @@ class AnswerCheck:
 
 def _searching(space: LatentSpace, ids: list, items: list[np.ndarray], answers: list[set[int]], least_cosine: float,
                least_common: float):
-    targets = _unit(np.stack([space.basis[terms_of(item)].sum(axis=0) for item in items])).T
+    queries = [passages_of(item) for item in items]
+    of_target = np.repeat(np.arange(len(items)), [len(one) for one in queries])
+    first_target = np.searchsorted(of_target, np.arange(len(items) + 1)).tolist()
+    targets = _unit(np.stack([space.basis[terms_of(passage)].sum(axis=0) for one in queries for passage in one])).T
+    rarest = RunIndex([runs_of(item)[[np.argmax(space.rarity[terms_of(runs_of(item))].sum(axis=1))]] for item in items])
     words = [item.tolist() for item in items]
     check = AnswerCheck(answers)
 
@@ -206,11 +265,21 @@ def _searching(space: LatentSpace, ids: list, items: list[np.ndarray], answers:
             begins = np.cumsum(counts) - counts
             answered = check.passed(hashes, counts)
             found: dict[tuple[int, int], tuple] = {}
+            held = [np.zeros(0, np.int64)]
+            for _, word, item in rarest.find(hashes, counts):
+                text = np.searchsorted(np.cumsum(counts), word, "right")
+                held.append((first[text] + (word - begins[text]) // BLOCK_WORDS) * len(items) + item)
+            held = np.unique(np.concatenate(held))
             for at in range(0, len(passages), 4096):
                 cosines = passages[at:at + 4096] @ targets
-                likely = (cosines >= least_cosine) & answered[of_text[at:at + 4096]]
-                for passage, item in zip(*map(np.ndarray.tolist, np.nonzero(likely))):
+                passage, target = np.nonzero(cosines >= least_cosine)
+                verbatim = held[slice(*np.searchsorted(held, [at * len(items), (at + 4096) * len(items)]))] - at * len(items)
+                likely = np.union1d(passage * len(items) + of_target[target], verbatim)
+                likely = likely[answered[of_text[at + likely // len(items)], likely % len(items)]]
+                for passage, item in zip((likely // len(items)).tolist(), (likely % len(items)).tolist()):
                     text = int(of_text[at + passage])
+                    if found.get((text, item), (0,))[0] == 1:
+                        continue
                     place = (at + passage - int(first[text])) * BLOCK_WORDS
                     known, room = words[item], len(words[item])
                     start = max(0, place - room)
@@ -220,7 +289,8 @@ def _searching(space: LatentSpace, ids: list, items: list[np.ndarray], answers:
                         continue
                     common = common_subsequence(known, near) / room
                     if common >= least_common and common > found.get((text, item), (0,))[0]:
-                        found[text, item] = (common, float(cosines[passage, item]), start)
+                        cosine = cosines[passage, first_target[item]:first_target[item + 1]].max()
+                        found[text, item] = (common, float(cosine), start)
             doc_ids = batch.column("doc_id").to_pylist()
             rows = [(doc_ids[text], ids[item], *match) for (text, item), match in found.items()]
             yield pa.RecordBatch.from_pylist(

@@ -148,3 +148,24 @@ def test_leaks_are_found_and_clean_texts_left(spark, odd_docs, no_docs):
     assert decontamination.find_leaks(no_docs, benchmark).count() == 0
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
     assert decontamination.common_subsequence([1, 2, 3, 4], [2, 9, 4, 3]) == 2
+
+
+def test_copies_do_not_hide_benchmark_items(spark):
+    """Items and documents are made up for the test."""
+    rng = np.random.default_rng(5)
+    plain, asked = [f"w{i}" for i in range(3000)], [f"q{i}" for i in range(400)]
+    items = [" ".join(rng.choice(asked + plain[:300], size)) for size in (15, 1000, 2, 40)]
+
+    def text(*held):
+        words = rng.choice(plain, 300).tolist()
+        for item in held:
+            words.insert(int(rng.integers(len(words))), items[item])
+        return " ".join(words)
+
+    expected = {(i, item) for i in range(200) for item in range(4) if (item == 0 and i % 10) or i % 50 == item}
+    docs = spark.createDataFrame([(i, text(*[item for item in (1, 3, 2, 0) if (i, item) in expected])) for i in range(200)],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(row["doc_id"], row["item_id"]) for row in decontamination.find_leaks(docs, benchmark).collect()}
+    assert expected - got == set()
+    assert {pair for pair in got - expected if pair[1] != 2} == set()
