@@ -19,6 +19,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -35,49 +36,66 @@ END_ID = 2
 STRIPE_BYTES = 64 << 20
 # White space next to a space or line break; texts with it are encoded whole.
 _SPACE_RUNS = (re.compile(r" (?<=\s\s)"), re.compile(r"\n(?<=\s\s)"), re.compile(r" (?=\s)"), re.compile(r"\n(?=\s)"))
-# Words remembered per worker process (about 200 bytes each).
-_REMEMBERED = 1_000_000
+# Words that a worker process remembers in each of two generations (about 200 bytes each).
+_REMEMBERED = 400_000
+# How byte-level vocabularies write a space and a line break.
+_SPACE, _BREAK = "\u0120", "\u010A"
 
 
 class Encoder:
     """Encodes texts as little-endian 32-bit ids, remembering the ids of words seen before.
 
     The tokenizer never joins characters across the end of a word and a single space or line break
-    after it, so a text is the sequence of its words, each with the space or break before it.
+    after it, so a text is the sequence of its words, each with the space or break before it. New
+    words are encoded together, as one text, and told apart by the space or break that starts each.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.known = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens_word[[number for token, number in vocabulary.items() if token[:1] in (_SPACE, _BREAK)]] = True
+        self.known, self.older = {}, {}
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        if any(run.search(text) for run in _SPACE_RUNS):
-            return self._ids(text)
-        known = self.known
-        if len(known) > _REMEMBERED:
-            known.clear()
-        first, *words = text.replace("\n", " \n").split(" ")
-        try:
-            rest = b"".join([known[word] for word in words])
-        except KeyError:
-            for word in words:
-                if word not in known:
-                    known[word] = self._ids(word if word[:1] == "\n" else " " + word)
-            rest = b"".join([known[word] for word in words])
-        return self._ids(first) + rest
+        (encoded,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, "<u4").tobytes()
+
+    def _learn(self, words: list[str]) -> None:
+        ids = self._ids("".join([word if word[:1] == "\n" else " " + word for word in words]))
+        starts = (4 * np.flatnonzero(self.opens_word[np.frombuffer(ids, "<u4")])).tolist()
+        for word, start, end in zip(words, starts, [*starts[1:], len(ids)], strict=True):
+            self.known[word] = ids[start:end]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        whole = [any(run.search(text) for run in _SPACE_RUNS) for text in texts]
+        split = [None if odd else text.replace("\n", " \n").split(" ") for text, odd in zip(texts, whole)]
+        if len(self.known) > _REMEMBERED:
+            self.known, self.older = {}, self.known  # words not met again go with the next change
+        new = {word for words in split if words for word in words[1:]}.difference(self.known)
+        met = new.intersection(self.older)
+        self.known.update((word, self.older[word]) for word in met)
+        if new := new - met:
+            self._learn(list(new))
+        find = self.known.__getitem__
+        return [self._ids(words[0]) + b"".join(map(find, words[1:])) if words else self._ids(text)
+                for text, words in zip(texts, split)]
+
+
+@lru_cache(1)
+def _encoder(tokenizer_json: str) -> Encoder:
+    """One encoder for all tasks of a worker process."""
+    return Encoder(tokenizer_json)
 
 
 def _encoding(tokenizer_json: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(tokenizer_json), np.array([end_id], "<u4").tobytes()
+        encoder, end = _encoder(tokenizer_json), np.array([end_id], "<u4").tobytes()
         shard, start = TaskContext.get().partitionId(), 0
         for batch in in_slices(batches):
-            ids = [encoder.encode(text or "") + end for text in batch.column("text").to_pylist()]
+            ids = [text_ids + end for text_ids in encoder.encode([text or "" for text in batch.column("text").to_pylist()])]
             counts = np.array([len(x) // 4 for x in ids], np.int64)
             ends = np.cumsum(counts)
             lists = pa.ListArray.from_arrays(np.concatenate(([0], ends)).astype(np.int32),

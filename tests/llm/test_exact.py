@@ -31,11 +31,13 @@ def test_token_store_matches_plain_encoding(odd_docs, no_docs):
     assert token_store.store_and_digest(no_docs).count() == 0
 
 
-@pytest.mark.parametrize("text", ["", " ", "a  b", "a\n\nb", " lead", "trail ", "tab\tx", "\x1c a", "it's 12!!\nÉté", "a \n"])
+@pytest.mark.parametrize("text", ["", " ", "a  b", "a\n\nb", " lead", "trail ", "tab\tx", "\x1c a", "it's 12!!\nÉté", "a \n",
+                                  "a Straße, ñandú!?\nça 中文。 rock'n'roll's end's' x² ½ ª, naïve\u0301 e\u0301, <|endoftext|>"])
 def test_remembered_words_encode_like_whole_texts(text):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         encoder = token_store.Encoder(file.read())
-    assert encoder.encode(text) == encoder.encode(text) == encoder._ids(text)
+    whole = np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert encoder.encode([text, "other words", text]) == [whole, encoder.encode(["other words"])[0], whole]
 
 
 def _shingles(text):
