@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 #: Numbers of 64 bits in a fingerprint.
 NUMBERS = 2
 MOST_WEIGHT = 12
-#: Terms counted together: their votes fit 16 bits.
-PIECE_TERMS = 65_535 // MOST_WEIGHT
+#: Terms counted together: their votes fit 15 bits, so that the highest lane stays clear of the sign.
+PIECE_TERMS = 32_767 // MOST_WEIGHT
 _LANES = 0x0001000100010001
 _SPACE = r"[\x20\x09-\x0D]+"
 

@@ -25,7 +25,8 @@ def _plain(text):
 
 def test_fingerprints_match_plain_votes(spark, odd_docs):
     long = " ".join(f"w{i * i % 977}" for i in range(3 * fp.PIECE_TERMS))
-    docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame([(50, long), (51, long + " end")], "doc_id long, text string"))
+    docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame(
+        [(50, long), (51, long + " end"), (52, "a-word-of-many-letters " * 2 * fp.PIECE_TERMS)], "doc_id long, text string"))
     got = fp.fingerprints(docs).select("doc_id", fp.as_text("bits").alias("bits")).collect()
     assert {(row["doc_id"], row["bits"].lower()) for row in got} == {(row["doc_id"], _plain(row["text"])) for row in docs.collect()}
     assert len(got) == docs.distinct().count() and fp.fingerprints(docs.limit(0)).count() == 0
