@@ -16,7 +16,6 @@ to each other; a null document id sorts first. An empty table gives an empty sto
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -34,8 +33,6 @@ from tessera.sources.tables import read_table
 
 END_ID = 2
 STRIPE_BYTES = 64 << 20
-# White space next to a space or line break; texts with it are encoded whole.
-_SPACE_RUNS = (re.compile(r" (?<=\s\s)"), re.compile(r"\n(?<=\s\s)"), re.compile(r" (?=\s)"), re.compile(r"\n(?=\s)"))
 # Words that a worker process remembers in each of two generations (about 200 bytes each).
 _REMEMBERED = 400_000
 # How byte-level vocabularies write a space and a line break.
@@ -48,6 +45,7 @@ class Encoder:
     The tokenizer never joins characters across the end of a word and a single space or line break
     after it, so a text is the sequence of its words, each with the space or break before it. New
     words are encoded together, as one text, and told apart by the space or break that starts each.
+    A word is None if it is empty or has white space at its ends; texts with such words are encoded whole.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -70,18 +68,25 @@ class Encoder:
             self.known[word] = ids[start:end]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        whole = [any(run.search(text) for run in _SPACE_RUNS) for text in texts]
-        split = [None if odd else text.replace("\n", " \n").split(" ") for text, odd in zip(texts, whole)]
+        split = [text.replace("\n", " \n").split(" ") for text in texts]
         if len(self.known) > _REMEMBERED:
             self.known, self.older = {}, self.known  # words not met again go with the next change
-        new = {word for words in split if words for word in words[1:]}.difference(self.known)
+        new = {word for words in split for word in words[1:]}.difference(self.known)
         met = new.intersection(self.older)
         self.known.update((word, self.older[word]) for word in met)
-        if new := new - met:
-            self._learn(list(new))
-        find = self.known.__getitem__
-        return [self._ids(words[0]) + b"".join(map(find, words[1:])) if words else self._ids(text)
-                for text, words in zip(texts, split)]
+        apart = {word for word in new - met if (solid := word.removeprefix("\n")) and solid == solid.strip()}
+        self.known.update(dict.fromkeys(new - met - apart))
+        if apart:
+            self._learn(list(apart))
+        return [self._encode(text, *words) for text, words in zip(texts, split)]
+
+    def _encode(self, text: str, first: str, *words: str) -> bytes:
+        if first == first.rstrip():
+            try:
+                return self._ids(first) + b"".join(map(self.known.__getitem__, words))
+            except TypeError:  # a word is None
+                pass
+        return self._ids(text)
 
 
 @lru_cache(1)
