@@ -112,9 +112,9 @@ class Scd2Spec:
     stamp_col: str = "lastupdate"
 
 
-def scd2_merge(dim: DataFrame, source: DataFrame, spec: Scd2Spec, effective: dt.date | Column,
-               load_day: dt.date | Column | None = None) -> DataFrame:
-    """Type 2 load of ``source`` at ``effective`` date d, against the current versions.
+def scd2_load(current: DataFrame, source: DataFrame, spec: Scd2Spec, effective: dt.date | Column,
+              load_day: dt.date | Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Type 2 load of ``source`` at ``effective`` date d into the ``current`` versions of all members.
 
     * unseen key: version 1 over [1900-01-01, 2199-12-31), current 'Y'
     * tracked columns equal (null equals null), or key absent from the source: untouched
@@ -122,21 +122,22 @@ def scd2_merge(dim: DataFrame, source: DataFrame, spec: Scd2Spec, effective: dt.
       gets version + 1 over [d, 2199-12-31), 'Y'; when d equals the current row's start
       the row is corrected in place instead; a d before that start fails the job
     Exact repeats in the source collapse; conflicting rows for one key fail the job.
-    New rows take ids after the highest id, in
-    natural-key order. The unknown member and closed versions are never touched."""
+    New rows take ids after the highest id, in natural-key order; the highest id always belongs to a current
+    version. The unknown member is never touched.
+
+    Returns the current versions after the load and the versions that it closed."""
     s = spec
     day = _lit(load_day) if load_day is not None else F.current_date()
     d = _lit(effective).cast("date")
     attrs = list(s.tracked) + list(s.carried)
-    fixed = dim.filter((F.col(s.id_col) == UNKNOWN_ID) | (F.col(s.current_col) != "Y"))
-    current = dim.filter((F.col(s.id_col) != UNKNOWN_ID) & (F.col(s.current_col) == "Y"))
+    unknown, members = current.filter(F.col(s.id_col) == UNKNOWN_ID), current.filter(F.col(s.id_col) != UNKNOWN_ID)
     # Partitioned once by the natural key: collapsing exact repeats, counting rows per key
     # and the join below all reuse that one shuffle.
     per_key = F.count(F.lit(1)).over(Window.partitionBy(*s.key))
     src = (source.select(*s.key, *attrs).repartition(*s.key).dropDuplicates()
            .select(*s.key, *[F.col(c).alias(f"_s_{c}") for c in attrs], F.lit(True).alias("_s_hit"),
                    per_key.alias("_s_rows")))
-    joined = current.join(src, list(s.key), "full_outer")
+    joined = members.join(src, list(s.key), "full_outer")
     same = F.lit(True)
     for c in s.tracked:
         same = same & F.col(c).eqNullSafe(F.col(f"_s_{c}"))
@@ -153,7 +154,7 @@ def scd2_merge(dim: DataFrame, source: DataFrame, spec: Scd2Spec, effective: dt.
 
     def shaped(df: DataFrame, overrides: Mapping[str, Column]) -> DataFrame:
         return df.select(*[(overrides.get(f.name, F.col(f.name))).cast(f.dataType).alias(f.name)
-                           for f in dim.schema.fields])
+                           for f in current.schema.fields])
 
     from_source = {c: F.col(f"_s_{c}") for c in attrs}
     kept = shaped(classified.filter(F.col("_kind") == "keep"), {})
@@ -164,9 +165,17 @@ def scd2_merge(dim: DataFrame, source: DataFrame, spec: Scd2Spec, effective: dt.
         *s.key, *[F.col(f"_s_{c}").alias(c) for c in attrs],
         F.when(F.col("_kind") == "new", F.lit(OPEN_START)).otherwise(d).alias(s.start_col),
         F.when(F.col("_kind") == "new", F.lit(1)).otherwise(F.col(s.version_col) + 1).alias(s.version_col))
-    numbered = with_dense_index(fresh, list(s.key), index_col=s.id_col, start=next_key(dim, s.id_col))
+    numbered = with_dense_index(fresh, list(s.key), index_col=s.id_col, start=next_key(current, s.id_col))
     added = shaped(numbered, {s.end_col: F.lit(OPEN_END), s.current_col: F.lit("Y"), s.stamp_col: day})
-    return fixed.unionByName(kept).unionByName(corrected).unionByName(closed).unionByName(added)
+    return unknown.unionByName(kept).unionByName(corrected).unionByName(added), closed
+
+
+def scd2_merge(dim: DataFrame, source: DataFrame, spec: Scd2Spec, effective: dt.date | Column,
+               load_day: dt.date | Column | None = None) -> DataFrame:
+    """``scd2_load`` into a whole history ``dim``; versions closed before are carried over untouched."""
+    is_current = (F.col(spec.id_col) == UNKNOWN_ID) | (F.col(spec.current_col) == "Y")
+    current, closed = scd2_load(dim.filter(is_current), source, spec, effective, load_day)
+    return dim.filter(~is_current).unionByName(current).unionByName(closed)
 
 
 def as_of_lookup(facts: DataFrame, dim: DataFrame, keys: Sequence[tuple[str | Column, str]],

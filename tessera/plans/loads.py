@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.plans import sales
 from tessera.plans import warehouse as wh
 from tessera.session import pin, run_folder
+from tessera.sources.histories import HistoryTable
 from tessera.sources.snapshots import SnapshotTable
 from tessera.sources.tables import Tables
 
@@ -29,16 +30,16 @@ def load_dimensions(t: Tables, root: str) -> dict[str, DataFrame]:
     return {
         "lk_time": grown("lk_time", lambda _: wh.load_time_dim(t.invoices)),
         "lk_manufacturers": grown("lk_manufacturers", lambda dim: wh.load_manufacturer_dim(t.manufacturers, dim)),
-        "lk_regions": grown("lk_regions", lambda dim: wh.load_region_dim(
+        "lk_regions": grown("lk_regions", lambda dim: wh.refresh_region_dim(
             t.cities, t.countries, dim, wh.sheet_regions(t.region_sheets, 1))),
         "lk_regions_2": wh.build_region_history(t.cities, t.countries, t.region_sheets,
-                                                SnapshotTable(t.spark, f"{root}/lk_regions_2"), city_grain=True),
+                                                HistoryTable(t.spark, f"{root}/lk_regions_2"), city_grain=True),
         "lk_themes": grown("lk_themes", lambda dim: wh.load_theme_dim(t.products, dim)),
         "lk_junk_sales": grown("lk_junk_sales", lambda dim: wh.load_junk_sales_dim(t.invoices, dim)),
         "lk_junk_prod": grown("lk_junk_prod", lambda dim: wh.load_junk_product_dim(t.products, t.product_sheets, dim)),
         "lk_pieces": grown("lk_pieces", lambda _: wh.pieces_dim(t.piece_bands)),
         "lk_puzzles": wh.build_product_history(t.products, t.product_changes,
-                                               SnapshotTable(t.spark, f"{root}/lk_puzzles")),
+                                               HistoryTable(t.spark, f"{root}/lk_puzzles")),
     }
 
 
@@ -100,5 +101,21 @@ def load_warehouse(t: Tables, root: str) -> DataFrame:
     return reduce(DataFrame.union, [*reports, totals.select(F.lit("ft_sales").alias("table_name"), "rows", "units", "amount")])
 
 
+def member_sales(t: Tables, root: str) -> DataFrame:
+    """Every version in the puzzle and city-region histories below ``root``, with the units sold under it. Regions
+    take theirs from the sales fact, puzzles from the invoice lines, since the fact does not split them."""
+    puzzles, regions = (HistoryTable(t.spark, f"{root}/{name}").read() for name in ("lk_puzzles", "lk_regions_2"))
+    by_puzzle = sales.sales_by_puzzle_version(t.invoices, t.invoice_lines, puzzles).select(F.col("id_puzzle").alias("id"), "units")
+    by_region = (SnapshotTable(t.spark, f"{root}/ft_sales").read().groupBy(F.col("id_region").alias("id"))
+                 .agg(F.sum("quantity").alias("units")))
+
+    def report(name: str, dim: DataFrame, value: str, sold: DataFrame) -> DataFrame:
+        return dim.join(sold, "id", "left").select(
+            F.lit(name).alias("table_name"), "id", "version", "start_date", "end_date", F.col(value).alias("value"),
+            F.coalesce("units", F.lit(0)).cast("bigint").alias("units"))
+
+    return report("lk_puzzles", puzzles, "theme", by_puzzle).unionByName(report("lk_regions_2", regions, "region", by_region))
+
+
 def run_load_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     return load_warehouse(Tables(spark, tables_dir), root or run_folder(spark, "load_warehouse"))

@@ -15,6 +15,7 @@ from tessera.functions.dates import date_key
 from tessera.operators.dimensions import as_of_lookup
 from tessera.operators.rows import route
 from tessera.plans import warehouse as wh
+from tessera.sources.histories import HistoryTable
 from tessera.sources.snapshots import SnapshotTable, write_split
 from tessera.sources.tables import Tables
 from tessera.session import pin, run_folder
@@ -231,7 +232,7 @@ def reject_invoice_lines(invoice_lines: DataFrame, invoices: DataFrame, products
 
 def _city_history(spark: SparkSession, t: Tables, root: str) -> DataFrame:
     return wh.build_region_history(t.cities, t.countries, t.region_sheets,
-                                   SnapshotTable(spark, f"{root}/lk_regions_2"), city_grain=True)
+                                   HistoryTable(spark, f"{root}/lk_regions_2"), city_grain=True)
 
 
 def run_region_as_of_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,7 +250,7 @@ def run_sales_by_region_and_year(spark: SparkSession, tables_dir: str) -> DataFr
 def run_sales_by_puzzle_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     root = run_folder(spark, "sales_by_puzzle_version")
-    history = wh.build_product_history(t.products, t.product_changes, SnapshotTable(spark, f"{root}/lk_puzzles"))
+    history = wh.build_product_history(t.products, t.product_changes, HistoryTable(spark, f"{root}/lk_puzzles"))
     return sales_by_puzzle_version(t.invoices, t.invoice_lines, history)
 
 
@@ -271,7 +272,7 @@ def run_load_puzzle_sales_fact(spark: SparkSession, tables_dir: str) -> DataFram
     makers = SnapshotTable(spark, f"{root}/lk_manufacturers").publish(wh.load_manufacturer_dim(t.manufacturers))
     junk = SnapshotTable(spark, f"{root}/lk_junk_prod").publish(
         wh.load_junk_product_dim(t.products, t.product_sheets))
-    puzzles = wh.build_product_history(t.products, t.product_changes, SnapshotTable(spark, f"{root}/lk_puzzles"))
+    puzzles = wh.build_product_history(t.products, t.product_changes, HistoryTable(spark, f"{root}/lk_puzzles"))
     fact = load_puzzle_sales_fact(t.invoices, t.invoice_lines, t.products, t.customers,
                                   _city_history(spark, t, root), makers, puzzles, junk, t.product_sheets, t.piece_bands)
     fact.write.mode("append").parquet(f"{root}/ft_puzz_sales")
@@ -281,7 +282,7 @@ def run_load_puzzle_sales_fact(spark: SparkSession, tables_dir: str) -> DataFram
 def run_sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     root = run_folder(spark, "sales_cube")
-    puzzles = wh.build_product_history(t.products, t.product_changes, SnapshotTable(spark, f"{root}/lk_puzzles"))
+    puzzles = wh.build_product_history(t.products, t.product_changes, HistoryTable(spark, f"{root}/lk_puzzles"))
     return sales_cube(t.invoices, t.invoice_lines, t.customers, _city_history(spark, t, root), puzzles)
 
 

@@ -18,9 +18,11 @@ from pyspark.sql import types as T
 
 from tessera.functions.dates import effective_date, load_stamp
 from tessera.operators.dimensions import (
-    OPEN_START, Scd2Spec, add_new_members, empty_like, scd1_merge, scd2_merge, with_unknown_member,
+    OPEN_START, Scd2Spec, add_new_members, empty_like, scd1_merge, scd2_load, with_unknown_member,
 )
 from tessera.operators.keys import with_dense_index
+from tessera.operators.tables import update_by_key
+from tessera.sources.histories import HistoryTable
 from tessera.sources.snapshots import SnapshotTable
 from tessera.sources.tables import Tables
 from tessera.sources.workbooks import read_sheet
@@ -112,6 +114,19 @@ def load_region_dim(cities: DataFrame, countries: DataFrame, dim: DataFrame | No
     return with_unknown_member(grown, {"city": NA, "country": NA, "region": NA, "id_js": 0, "lastupdate": None})
 
 
+def refresh_region_dim(cities: DataFrame, countries: DataFrame, dim: DataFrame | None,
+                       regions: DataFrame | None, today: dt.date | None = None) -> DataFrame:
+    """The city dimension with new cities, and with the changed names, countries and regions of known cities
+    updated in place by key; other members keep every value."""
+    columns = ["city", "country", "region"]
+    if dim is not None:
+        known = dim.select("id_js", *[F.col(c).alias(f"_{c}") for c in columns])
+        source = with_region(city_source(cities, countries), regions).join(known, "id_js")
+        changed = source.filter(" OR ".join(f"NOT {c} <=> _{c}" for c in columns)).withColumn("lastupdate", load_stamp(today))
+        dim, _ = update_by_key(dim, changed, ["id_js"], [*columns, "lastupdate"])
+    return load_region_dim(cities, countries, dim, regions, today)
+
+
 def reload_region_dim_type1(dim: DataFrame, cities: DataFrame, countries: DataFrame,
                             regions: DataFrame | None, today: dt.date | None = None) -> DataFrame:
     """Type 1 reload: present cities take the new city, country and region in place and
@@ -188,12 +203,12 @@ def net_changes(product_changes: DataFrame, by_batch: bool = True, with_counts:
     return product_changes.groupBy(*keys).agg(*values)
 
 
-def apply_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """The puzzles of ``state`` (id_js_prod, id_js_man, name, theme) that a batch names, as they are after
-    its net changes; changes naming no puzzle are ignored."""
+def apply_changes(state: DataFrame, changes: DataFrame, only_named: bool = True) -> DataFrame:
+    """The puzzles of ``state`` (id_js_prod, id_js_man, name, theme) as they are after net ``changes``: those
+    that the changes name, or all; changes naming no puzzle are ignored."""
     c = changes.select(F.col("pro_code").alias("id_js_prod"), F.col("man_code").alias("id_js_man"),
                        "new_theme", "new_name")
-    return (state.join(c, ["id_js_prod", "id_js_man"])
+    return (state.join(c, ["id_js_prod", "id_js_man"], "inner" if only_named else "left")
             .select("id_js_prod", "id_js_man", F.coalesce("new_name", "name").alias("name"),
                     F.coalesce("new_theme", "theme").alias("theme")))
 
@@ -212,37 +227,53 @@ def _puzzle_unknown() -> dict:
 
 def first_puzzle_load(products: DataFrame, today: dt.date | None = None) -> DataFrame:
     spark = products.sparkSession
-    dim = scd2_merge(empty_like(spark, PUZZLE_HISTORY), puzzle_source(products), PUZZLE_SPEC, OPEN_START,
+    current, _ = scd2_load(empty_like(spark, PUZZLE_HISTORY), puzzle_source(products), PUZZLE_SPEC, OPEN_START,
+                           load_stamp(today))
+    return with_unknown_member(current, {**_puzzle_unknown(), "lastupdate": load_stamp(today)})
+
+
+def next_puzzle_load(current: DataFrame, changes_of_batch: DataFrame, effective: dt.date, today: dt.date | None = None,
+                     unseen: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Apply one batch's net changes to the current versions and load the puzzles that it names, with puzzles
+    ``unseen`` so far. Returns the next current versions and those that were closed."""
+    state = current.filter("id <> 0").select("id_js_prod", "id_js_man", "name", "theme")
+    source = apply_changes(state, changes_of_batch)
+    return scd2_load(current, source if unseen is None else source.unionByName(unseen), PUZZLE_SPEC, effective,
                      load_stamp(today))
-    return with_unknown_member(dim, {**_puzzle_unknown(), "lastupdate": load_stamp(today)})
-
-
-def next_puzzle_load(dim: DataFrame, changes_of_batch: DataFrame, effective: dt.date,
-                     today: dt.date | None = None) -> DataFrame:
-    """Apply one batch's net changes to the current versions and load the puzzles that it names."""
-    state = dim.filter((F.col("id") != 0) & (F.col("current") == "Y")).select(
-        "id_js_prod", "id_js_man", "name", "theme")
-    return scd2_merge(dim, apply_changes(state, changes_of_batch), PUZZLE_SPEC, effective, load_stamp(today))
 
 
-def build_product_history(products: DataFrame, product_changes: DataFrame, table: SnapshotTable,
+def build_product_history(products: DataFrame, product_changes: DataFrame, table: HistoryTable,
                           today: dt.date | None = None, batches: list[tuple[int, dt.date]] | None = None
                           ) -> DataFrame:
-    """Load the catalogue, then every change batch in order, publishing after each load.
-    Version k of ``table`` is the state after load k (1 = catalogue), so a restart
-    resumes after the last published load and repeating it changes nothing."""
-    done = table.latest() or 0
-    if done < 1:
-        table.publish(first_puzzle_load(products, today), 1)
+    """Bring the history up to date: load the catalogue first, then every change batch that ``table`` does not
+    cover yet, in order, publishing after each. A restart resumes after the last published load, and repeating it
+    changes nothing.
+
+    Puzzles that came into the catalogue later enter with the next batch (or on their own, if none waits), as
+    version 1 with the values that all changes so far give them."""
+    through = table.through()
+    first = through is None
+    if first:
+        table.publish(first_puzzle_load(products, today), None, 0)
+        through = 0
     batches = batches if batches is not None else change_batches(product_changes)
-    # Net changes of every batch, computed once; each load reads its batch from them.
-    per_batch = pin(net_changes(product_changes, with_counts=False), "net-changes")
-    for step, (batch_no, effective) in enumerate(batches, start=2):
-        if step <= done:
-            continue
-        dim = table.read(step - 1)
-        changes = per_batch.filter(F.col("batch_no") == batch_no)
-        table.publish(next_puzzle_load(dim, changes, effective, today), step)
+    waiting = [(batch_no, effective) for batch_no, effective in batches if batch_no > through]
+    unseen = None
+    if not first:
+        known = table.read_current().select("id_js_prod", "id_js_man")
+        upto = waiting[0][0] if waiting else through
+        so_far = net_changes(product_changes.filter(F.col("batch_no") <= upto), by_batch=False, with_counts=False)
+        late = puzzle_source(products).join(known, ["id_js_prod", "id_js_man"], "left_anti")
+        unseen = pin(apply_changes(late, so_far, only_named=False), "unseen-puzzles")
+        if not waiting and not unseen.isEmpty():
+            table.publish(*scd2_load(table.read_current(), unseen, PUZZLE_SPEC, OPEN_START, load_stamp(today)), through)
+    if waiting:
+        # Net changes of every batch, computed once; each load reads its batch from them.
+        per_batch = pin(net_changes(product_changes, with_counts=False), "net-changes")
+        for batch_no, effective in waiting:
+            changes = per_batch.filter(F.col("batch_no") == batch_no)
+            table.publish(*next_puzzle_load(table.read_current(), changes, effective, today, unseen), batch_no)
+            unseen = None
     return table.read()
 
 
@@ -262,29 +293,35 @@ def country_source(cities: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def build_region_history(cities: DataFrame, countries: DataFrame, region_sheets: DataFrame,
-                         table: SnapshotTable, city_grain: bool = False, today: dt.date | None = None
+                         table: HistoryTable, city_grain: bool = False, today: dt.date | None = None
                          ) -> DataFrame:
-    """Type 2 history of regions over the workbook editions, loaded in order at each
-    edition's effective date and published after each; reloading an edition changes
-    nothing. Country grain by default, city grain (key id_js) with ``city_grain``."""
-    spark = cities.sparkSession
+    """Type 2 history of regions over the workbook editions, loaded in order at each edition's effective date and
+    published after each; reloading an edition changes nothing. Country grain by default, city grain (key id_js)
+    with ``city_grain``.
+
+    Places that came later enter with the next edition, or with the last one's regions if none waits."""
     if city_grain:
         schema, spec = CITY_REGION_HISTORY, CITY_REGION_SPEC
         source = city_source(cities, countries)
-        unknown = {"city": NA, "country": NA, "region": NA, "id_js": 0}
+        unknown = {"city": NA, "country": NA, "region": NA, "id_js": 0, "lastupdate": load_stamp(today)}
     else:
         schema, spec = COUNTRY_REGION_HISTORY, COUNTRY_REGION_SPEC
         source = country_source(cities, countries)
-        unknown = {"country": NA, "region": NA}
-    unknown = {**unknown, "version": 1, "current": "Y", "lastupdate": load_stamp(today)}
-    done = table.latest() or 0
-    for step, (edition, effective) in enumerate(edition_dates(region_sheets, today=today), start=1):
-        if step <= done:
-            continue
-        dim = table.read(step - 1) if step > 1 else empty_like(spark, schema)
-        loaded = scd2_merge(dim, with_region(source, sheet_regions(region_sheets, edition)), spec,
-                            effective, load_stamp(today))
-        table.publish(with_unknown_member(loaded, unknown), step)
+        unknown = {"country": NA, "region": NA, "lastupdate": None}
+    through = table.through()
+    editions = edition_dates(region_sheets, today=today)
+    waiting = [(edition, effective) for edition, effective in editions if edition > (through or 0)]
+    if through is not None and not waiting:
+        late = pin(source.join(table.read_current().select(*spec.key), list(spec.key), "left_anti"), "unseen-places")
+        if not late.isEmpty():
+            regions = with_region(late, sheet_regions(region_sheets, through))
+            table.publish(*scd2_load(table.read_current(), regions, spec, OPEN_START, load_stamp(today)), through)
+    for edition, effective in waiting:
+        current = table.read_current()
+        loaded, closed = scd2_load(empty_like(cities.sparkSession, schema) if current is None else current,
+                                   with_region(source, sheet_regions(region_sheets, edition)), spec, effective,
+                                   load_stamp(today))
+        table.publish(with_unknown_member(loaded, {**unknown, "version": 1, "current": "Y"}), closed, edition)
     return table.read()
 
 
@@ -386,6 +423,10 @@ def _table(spark: SparkSession, job: str, name: str, root: str | None = None) ->
     return SnapshotTable(spark, f"{root or run_folder(spark, job)}/{name}")
 
 
+def _history(spark: SparkSession, job: str, name: str, root: str | None = None) -> HistoryTable:
+    return HistoryTable(spark, f"{root or run_folder(spark, job)}/{name}")
+
+
 def run_load_region_dim(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     table = _table(spark, "load_region_dim", "lk_regions", root)
@@ -425,8 +466,7 @@ def run_assign_manufacturer_keys(spark: SparkSession, tables_dir: str, root: str
 
 def run_load_product_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return build_product_history(t.products, t.product_changes, _table(spark, "load_product_history",
-                                                                      "lk_puzzles", root))
+    return build_product_history(t.products, t.product_changes, _history(spark, "load_product_history", "lk_puzzles", root))
 
 
 def run_changed_product_keys(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -436,13 +476,13 @@ def run_changed_product_keys(spark: SparkSession, tables_dir: str, root: str | N
 def run_load_region_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     return build_region_history(t.cities, t.countries, t.region_sheets,
-                                _table(spark, "load_region_history", "lk_regions_country", root))
+                                _history(spark, "load_region_history", "lk_regions_country", root))
 
 
 def run_load_city_region_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     return build_region_history(t.cities, t.countries, t.region_sheets,
-                                _table(spark, "load_city_region_history", "lk_regions_2", root), city_grain=True)
+                                _history(spark, "load_city_region_history", "lk_regions_2", root), city_grain=True)
 
 
 def run_load_time_dim(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -150,9 +150,9 @@ def test_as_of_lookup_on_the_boundary_takes_the_new_version(spark):
 
 
 def test_region_history_reload_of_the_same_edition_changes_nothing(spark, sf001, tmp_path):
-    from tessera.sources.snapshots import SnapshotTable
+    from tessera.sources.histories import HistoryTable
     t = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("cities", "countries", "region_sheets")}
-    table = SnapshotTable(spark, str(tmp_path / "hist"))
+    table = HistoryTable(spark, str(tmp_path / "hist"))
     first = wh.build_region_history(t["cities"], t["countries"], t["region_sheets"], table)
     before = rows_of_region(first)
     latest = table.latest()

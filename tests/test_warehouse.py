@@ -33,15 +33,15 @@ def test_reloading_the_region_dimension_changes_nothing(spark, sf001, tmp_path):
 
 
 def test_product_history_resumes_after_the_last_published_load(spark, sf001, tmp_path):
-    from tessera.sources.snapshots import SnapshotTable
+    from tessera.sources.histories import HistoryTable
     t = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("products", "product_changes")}
     batches = warehouse.change_batches(t["product_changes"])
-    table = SnapshotTable(spark, str(tmp_path / "resumed"))
+    table = HistoryTable(spark, str(tmp_path / "resumed"))
     warehouse.build_product_history(t["products"], t["product_changes"], table, batches=batches[:2])
     assert table.latest() == 3
     resumed = warehouse.build_product_history(t["products"], t["product_changes"], table, batches=batches)
     fresh = warehouse.build_product_history(t["products"], t["product_changes"],
-                                            SnapshotTable(spark, str(tmp_path / "fresh")), batches=batches)
+                                            HistoryTable(spark, str(tmp_path / "fresh")), batches=batches)
     assert sorted(tuple(r) for r in resumed.collect()) == sorted(tuple(r) for r in fresh.collect())
     again = warehouse.build_product_history(t["products"], t["product_changes"], table, batches=batches)
     assert table.latest() == len(batches) + 1 and again.count() == fresh.count()
