@@ -14,7 +14,6 @@ any labelled row every text is ``und``. An empty table gives no rows.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,7 +32,6 @@ WIDTHS = (2, 3, 4)
 FILTERS = 12
 ROWS_PER_LANGUAGE = 1500
 _BATCH = 512
-_LETTER = re.compile(r"[^\W\d_]")
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -127,7 +125,7 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             texts = batch.column("text").fill_null("")
-            known = np.array([bool(_LETTER.search(text)) for text in texts.to_pylist()]) & (network is not None)
+            known = np.array([any(map(str.isalpha, text)) for text in texts.to_pylist()]) & (network is not None)
             names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
             if known.any():
                 windows, of_text = windows_of(texts_of(texts))

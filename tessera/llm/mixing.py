@@ -8,7 +8,8 @@
 3. A source's n-th slot takes the n-th block of a pseudorandom permutation of its blocks, a new one
    for each pass over the source. Slots and blocks are then joined on (source, block).
 
-All draws come from fixed seeds and exact counts, so reruns agree. Only counts per source reach the
+All draws come from fixed seeds and exact counts, and documents are laid out by their ids, so reruns agree
+however the input is split. Only counts per source reach the
 driver. Texts are split into words where they lie and are not moved to compute the mix.
 
 A null source is a source of its own, after all others; null texts have no words and are never taken.
@@ -143,7 +144,7 @@ def _slots(spark: SparkSession, sizes: Sequence[int], targets: Sequence[float],
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
                 block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS,
-                seed: int = 17) -> tuple[DataFrame, DataFrame]:
+                seed: int = 17, stretch_words: int = STRETCH_WORDS) -> tuple[DataFrame, DataFrame]:
     """Plan a mix of ``share`` times all words. Sources, ordered by code point with null last, weigh
     ``weights``, repeated as needed.
 
@@ -157,16 +158,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     sizes = [row["size"] for row in found]
     targets = target_sizes(sizes, [weights[i % len(weights)] for i in range(len(found))], share * sum(sizes))
     sources = F.broadcast(spark.createDataFrame(
-        [(row["source"], i, sizes[i], float(targets[i]), max(1, sizes[i] // STRETCH_WORDS))
+        [(row["source"], i, sizes[i], float(targets[i]), max(1, sizes[i] // stretch_words))
          for i, row in enumerate(found)],
         "its_source string, source_no int, source_size long, target double, stretches long"))
     placed = (sized.join(sources, F.col("source").eqNullSafe(F.col("its_source"))).drop("its_source")
-              .withColumn("stretch", F.pmod(F.xxhash64("row"), F.col("stretches"))))
+              .withColumn("stretch", F.pmod(F.xxhash64("doc_id"), F.col("stretches"))))
     # A source is laid out in stretches of a few million words, one after the other.
     before = Window.partitionBy("source_no").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     stretches = (placed.groupBy("source_no", "stretch").agg(F.sum("size").alias("words"))
                  .select("source_no", "stretch", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("stretch_start")))
-    inside = Window.partitionBy("source_no", "stretch").orderBy("doc_id", "row")
+    inside = Window.partitionBy("source_no", "stretch").orderBy("doc_id", "size", "row")
     laid = (placed.filter("size > 0")
             .withColumn("start", F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
             .join(stretches, ["source_no", "stretch"])
@@ -176,7 +177,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     slots = _slots(spark, sizes, targets, block_words, shard_blocks, seed)
     first = F.greatest(F.lit(0), F.col("block") * block_words - F.col("start"))
     end = F.least(F.col("size"), F.col("block") * block_words + F.col("take") - F.col("start"))
-    pieces = (parts.join(slots, ["source_no", "block"])
+    pieces = (parts.join(slots.hint("shuffle_merge"), ["source_no", "block"])
               .select("shard", "position", "pass", "source_no", "row", "doc_id", first.alias("first_word"), end.alias("end_word"))
               .filter("end_word > first_word"))
     return placed.select("row", "doc_id", "source", "size", "source_size", "target"), pieces

@@ -107,6 +107,17 @@ def test_mix_meets_every_target(spark, odd_docs, no_docs):
     assert mixing.mixed_documents(no_docs).count() == 0
 
 
+def test_mix_does_not_depend_on_partitions(spark):
+    docs = spark.range(600).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 4 > 0, "big").alias("source"),
+                                   F.repeat(F.lit("word "), (1 + F.col("id") % 40).cast("int")).alias("text"))
+
+    def amounts(parts):
+        documents, pieces = mixing.mix_sources(docs.repartition(parts), block_words=16, shard_blocks=100, stretch_words=900)
+        taken = pieces.groupBy("row").agg(F.sum(F.expr("end_word - first_word")).alias("taken"))
+        return sorted(map(tuple, documents.join(taken, "row", "left").select("doc_id", F.coalesce("taken", F.lit(0))).collect()))
+    assert amounts(2) == amounts(5)
+
+
 def test_permutation_hits_every_index():
     for size in (1, 2, 5, 64, 1000):
         assert sorted(mixing.permuted(np.arange(size), size, 3)) == list(range(size))
