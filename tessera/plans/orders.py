@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.keys import with_dense_index
+from tessera.operators.matches import first_matches
 from tessera.operators.rows import chunked_ordered_concat, first_row, route
 from tessera.sources.tables import Tables
 
@@ -160,6 +161,25 @@ def _substitute_pool(products: DataFrame) -> DataFrame:
                     "man_code", "pro_name", "pro_stock"))
 
 
+def recommend_substitutes(order_feed: DataFrame, products: DataFrame, n: int = 4) -> DataFrame:
+    """For every short product with a theme, the first ``n`` same-theme products (by
+    pro_code, man_code) whose stock covers its demand.
+
+    Substitutes are chosen once per distinct (theme, quantity) and joined back."""
+    short = (short_products(order_feed, products).filter(F.col("pro_theme").isNotNull())
+             .select(*CODES, "quantity", F.col("pro_theme").alias("theme"), F.col("pro_name").alias("puzz_name")))
+    chosen = first_matches(short, _substitute_pool(products), ["theme"], "quantity", "pro_stock",
+                           ["pro_code", "man_code"], n).drop("pro_stock", "position")
+    lines = coded_lines(order_feed, ["idcus", "ordernumber"])
+    return chunked_ordered_concat(lines, CODES, "idcus", CUSTOMER_ORDER, "customers", count_col="order_lines")
+
+
+def _substitute_pool(products: DataFrame) -> DataFrame:
+    return (catalogue(products).filter(F.col("pro_theme").isNotNull())
+            .select(F.col("pro_theme").alias("theme"), F.col("prod_code").alias("pro_code"),
+                    "man_code", "pro_name", "pro_stock"))
+
+
 def recommend_substitutes(order_feed: DataFrame, products: DataFrame, n: int = 4) -> DataFrame:
     """For every short product with a theme, the first ``n`` same-theme products (by
     pro_code, man_code) whose stock covers its demand.
