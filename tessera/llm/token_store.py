@@ -34,7 +34,7 @@ from tessera.sources.tables import read_table
 END_ID = 2
 STRIPE_BYTES = 64 << 20
 # Words that a worker process remembers in each of two generations (about 200 bytes each).
-_REMEMBERED = 700_000
+_REMEMBERED = 400_000
 # How byte-level vocabularies write a space and a line break.
 _SPACE, _BREAK = "\u0120", "\u010A"
 
@@ -55,7 +55,7 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens_word[[number for token, number in vocabulary.items() if token[:1] in (_SPACE, _BREAK)]] = True
-        self.known, self.older, self.marks = {}, {}, {}
+        self.known, self.older = {}, {}
 
     def _ids(self, text: str) -> bytes:
         (encoded,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -76,18 +76,8 @@ class Encoder:
         self.known.update((word, self.older[word]) for word in met)
         apart = {word for word in new - met if (solid := word.removeprefix("\n")) and solid == solid.strip()}
         self.known.update(dict.fromkeys(new - met - apart))
-        # Letters are never joined to a comma or full stop after them, so both are encoded on their own.
-        ended = {word: letters for word in apart if (letters := word.rstrip(",.")) != word and letters[-1:].isalpha()}
-        if new := (apart - ended.keys()).union(ended.values()).difference(self.known):
-            met = new.intersection(self.older)
-            self.known.update((word, self.older[word]) for word in met)
-            if new := new - met:
-                self._learn(list(new))
-        for word, letters in ended.items():
-            marks = word[len(letters):]
-            if marks not in self.marks:
-                self.marks[marks] = self._ids(marks)
-            self.known[word] = self.known[letters] + self.marks[marks]
+        if apart:
+            self._learn(list(apart))
         return [self._encode(text, *words) for text, words in zip(texts, split)]
 
     def _encode(self, text: str, first: str, *words: str) -> bytes:
