@@ -4,6 +4,7 @@
 
 ``<job>`` is the name of a ``run_<job>`` function in ``tessera.plans`` (for example
 ``products_to_buy`` or ``load_product_history``); ``python -m tessera --list`` prints them.
+``<out_dir>`` must be new: nothing is overwritten.
 Jobs that publish tables write them under the session's ``spark.checkpoint.dir``.
 """
 
@@ -13,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from tessera.plans import approx, loads, models, orders, quality, sales, service, warehouse
+from tessera.plans import approx, loads, models, orders, privacy, purchasing, quality, sales, service, warehouse
 
-MODULES = (orders, service, warehouse, sales, loads, quality, approx, models)
+MODULES = (orders, purchasing, service, warehouse, sales, loads, quality, privacy, approx, models)
 
 
 def jobs() -> dict:
@@ -46,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master, f"tessera-{args.job}")
     job = available[args.job]
     options = {"root": args.root} if args.root and "root" in inspect.signature(job).parameters else {}
-    job(spark, args.tables_dir, **options).write.mode("overwrite").parquet(args.out_dir)
+    job(spark, args.tables_dir, **options).write.parquet(args.out_dir)
     return 0
 
 

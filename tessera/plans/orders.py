@@ -374,7 +374,7 @@ def export_list(df: DataFrame, out_dir: str, order_by: list[str] | None = None)
     header and DOS line ends (quotes only where needed) under ``out_dir/text``, and
     return the list read back from its parquet copy."""
     from tessera.sources.delimited import write_delimited
-    df.write.mode("overwrite").parquet(f"{out_dir}/table")
+    df.write.parquet(f"{out_dir}/table")
     saved = df.sparkSession.read.parquet(f"{out_dir}/table")
     write_delimited(saved, f"{out_dir}/text", sep=";", line_sep="\r\n", single_file=True, order_by=order_by)
     return saved
@@ -479,5 +479,5 @@ def run_validate_order_feed(spark: SparkSession, tables_dir: str, out_dir: str |
                         "_bad", "quarantine", "clean")
     quarantined = split["quarantine"]
     (quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
-     .write.mode("overwrite").parquet(f"{out_dir}-report"))
+     .write.parquet(f"{out_dir}-report"))
     return quarantined.select(*ELEMENT, "reason")

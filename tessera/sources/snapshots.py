@@ -82,7 +82,7 @@ def write_split(df: DataFrame, path: str, flag_col: str, when_true: str, when_fa
     spark = df.sparkSession
     from pyspark.sql import functions as F
     status = F.when(F.coalesce(F.col(flag_col), F.lit(False)), when_true).otherwise(when_false)
-    df.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+    df.withColumn("status", status).write.partitionBy("status").parquet(path)
     out = {}
     for name in (when_true, when_false):
         part = f"{path}/status={name}"
