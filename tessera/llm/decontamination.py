@@ -5,10 +5,12 @@
    are left out of all statistics, so copies of an item, however many, do not make its words look common.
 2. A randomised singular value decomposition of all passages gives a latent space: every task adds up
    its part of the product of the term matrix with itself and a random matrix, and the small sums are
-   decomposed on the driver.
+   decomposed on the driver. Weights are applied to the sums, so one pass over the texts gives them and
+   the document frequencies. The space is fitted once, for all items.
 3. Every passage is compared with every passage of every benchmark item by the cosine in that space. The items
-   are the stated set of queries; they are taken in blocks of ``ITEM_BLOCK``. A passage that holds the rarest
-   three words in a row of an item is a candidate at any cosine, so no verbatim copy is missed.
+   are the stated set of queries, whose hashed words the driver holds (8 bytes a word); they are searched for in
+   blocks of ``ITEM_BLOCK``, which changes no match. A passage that holds the rarest three words in a row of an
+   item is a candidate at any cosine, so no verbatim copy is missed.
 4. A candidate counts if the surrounding words hold enough of the item's answer terms and share a
    longest common subsequence of words with the item of at least ``least_common`` of its length.
 
@@ -20,7 +22,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -153,54 +154,66 @@ class LatentSpace:
     rarity: np.ndarray
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """The sorted distinct values of ``keys``."""
+    keys = np.sort(keys)
+    return keys[np.concatenate(([True], keys[1:] != keys[:-1]))] if len(keys) else keys
+
+
+def add_by_term(out: np.ndarray, rows: np.ndarray, sums: np.ndarray, block: np.ndarray) -> None:
+    """Add ``sums[block[i]]`` to ``out[rows[i]]`` for every i."""
+    if not len(rows):
+        return
+    order = np.argsort(rows.astype(np.uint16), kind="stable")
+    rows, block = rows[order], block[order]
+    begins = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
+    # A column at a time: each is small enough for the processor's cache.
+    added = np.stack([np.add.reduceat(column[block], begins) for column in np.ascontiguousarray(sums.T)])
+    out[rows[begins]] += added.T
+
+
 def fit_latent_space(docs: DataFrame, items: list[np.ndarray], rank: int = RANK, seed: int = 7) -> LatentSpace:
     """Decompose the passages of all ``docs`` over the words of ``items``."""
     size = 1 << TERM_BITS
     shared = RunIndex([np.unique(runs_of(item), axis=0) for item in items])
-
-    def count(batch: pa.RecordBatch, out: np.ndarray) -> None:
-        hashes, counts = word_hashes(batch.column("text"))
-        own = shared.outside(hashes, counts)
-        of_text = np.repeat(np.arange(len(counts)), counts)[own]
-        out[:size] += np.bincount(np.unique(of_text * size + terms_of(hashes[own])) % size, minlength=size)
-        out[size] += len(counts)
-
-    counted = _summed(docs, (size + 1,), count)
-    # Above 0 also for words of every document, or items made of them could not be found.
-    rarity = np.log(1 + (counted[size] + 1) / (counted[:size] + 1)).astype(np.float32)
-    weight = np.zeros(size + 1, np.float32)
     used = np.unique(terms_of(np.concatenate(items)))
-    weight[used] = rarity[used]
-    random = np.random.default_rng(seed).normal(size=(len(used), rank)).astype(np.float32)
     place = np.full(size + 1, len(used))
     place[used] = np.arange(len(used))
+    # Random vectors divided by the terms' weights: the weights then cancel inside the product.
     projected = np.zeros((size + 1, rank), np.float32)
-    projected[used] = random * weight[used, None]
+    projected[used] = np.random.default_rng(seed).normal(size=(len(used), rank))
 
-    def multiply(batch: pa.RecordBatch, out: np.ndarray) -> None:
+    def add(batch: pa.RecordBatch, out: np.ndarray) -> None:
         hashes, counts = word_hashes(batch.column("text"))
         terms = np.where(shared.outside(hashes, counts), terms_of(hashes), size)
-        sums, blocks = block_sums(projected, terms, counts)
-        of_word = np.repeat(np.arange(len(sums)), np.minimum(
-            BLOCK_WORDS, np.repeat(counts, blocks) - BLOCK_WORDS * (np.arange(len(sums)) - np.repeat(
-                np.cumsum(blocks) - blocks, blocks))))
-        held = np.flatnonzero(weight[terms] > 0)
-        held = held[np.argsort(place[terms[held]], kind="stable")]
+        held = np.flatnonzero(place[terms] < len(used))
         rows = place[terms[held]]
-        if len(rows):
-            begins = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
-            out[rows[begins]] += np.add.reduceat(sums[of_word[held]], begins) * weight[used[rows[begins]], None]
+        ends = np.cumsum(counts)
+        of_text = np.repeat(np.arange(len(counts)), counts)
+        documents = out[len(used) * rank:]
+        documents[:-1] += np.bincount(distinct(of_text[held] * len(used) + rows) % len(used), minlength=len(used))
+        documents[-1] += len(counts)
+        sums, blocks = block_sums(projected, terms, counts)
+        block = (held - (ends - counts)[of_text[held]]) // BLOCK_WORDS + (np.cumsum(blocks) - blocks)[of_text[held]]
+        add_by_term(out[:len(used) * rank].reshape(len(used), rank), rows, sums, block)
 
-    product = _summed(docs, (len(used), rank), multiply)
+    total = _summed(docs, (len(used) * (rank + 1) + 1,), add)
+    product, documents = total[:len(used) * rank].reshape(len(used), rank), total[len(used) * rank:]
+    rarity = np.zeros(size, np.float32)
+    # Above 0 also for words of every document, or items made of them could not be found.
+    rarity[used] = np.log(1 + (documents[-1] + 1) / (documents[:-1] + 1))
+    weight = rarity[used]
     for passage in (one for item in items for one in passages_of(item)):  # they belong to the collection, once
         terms = terms_of(passage)
-        np.add.at(product, place[terms], weight[terms, None] * projected[terms].sum(axis=0))
+        np.add.at(product, place[terms], projected[terms].sum(axis=0))
+    random = projected[used] / weight[:, None]
+    product = product * weight[:, None]
     values, vectors = np.linalg.eigh(random.T @ product)
     sound = values > 1e-6 * max(values.max(), 1e-12)
     left, singular, _ = np.linalg.svd(product @ (vectors[:, sound] / np.sqrt(values[sound])), full_matrices=False)
     basis = np.zeros((size + 1, left.shape[1]), np.float32)
     # Scaled so that no direction outweighs the others only because common words lie along it.
-    basis[used] = left / np.sqrt(singular + 1e-9) * weight[used, None]
+    basis[used] = left / np.sqrt(singular + 1e-9) * weight[:, None]
     return LatentSpace(basis, rarity)
 
 
@@ -229,17 +242,21 @@ class AnswerCheck:
         self.words = np.array([word for word, _ in pairs], np.uint64)
         self.items = np.array([item for _, item in pairs], np.int64)
         self.needed = np.array([(len(words) + 1) // 2 for words in answers])
+        self.possible = np.zeros(1 << 20, bool)
+        self.possible[self.words >> np.uint64(44)] = True
 
     def passed(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """A row per text, a column per item."""
-        low, high = np.searchsorted(self.words, hashes), np.searchsorted(self.words, hashes, "right")
-        held = np.flatnonzero(high > low)
-        of_text = np.repeat(np.arange(len(counts)), counts)[held]
-        times = (high - low)[held]
-        answer = np.repeat(low[held] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        distinct = np.unique(np.repeat(of_text, times) * len(self.words) + answer)
+        held = np.flatnonzero(self.possible[hashes >> np.uint64(44)])
+        # Each word of a text once: repeats of it hold the same answers.
+        of_text = np.searchsorted(np.cumsum(counts), held, "right")
+        low, high = np.searchsorted(self.words, hashes[held]), np.searchsorted(self.words, hashes[held], "right")
+        once = distinct((of_text * (len(self.words) + 1) + low)[high > low])
+        of_text, low = once // (len(self.words) + 1), once % (len(self.words) + 1)
+        times = np.searchsorted(self.words, self.words[low], "right") - low
+        answer = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
         out = np.zeros((len(counts), len(self.needed)), np.int32)
-        np.add.at(out, (distinct // len(self.words), self.items[distinct % len(self.words)]), 1)
+        np.add.at(out, (np.repeat(of_text, times), self.items[answer]), 1)
         return out >= self.needed
 
 
@@ -301,29 +318,28 @@ def _searching(space: LatentSpace, ids: list, items: list[np.ndarray], answers:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_common: float = 0.6,
-               least_cosine: float = LEAST_COSINE) -> DataFrame:
+               least_cosine: float = LEAST_COSINE, item_block: int = ITEM_BLOCK) -> DataFrame:
     """One row per document and benchmark item (item_id, text and, if there, answer) that it holds:
     doc_id, item_id, the share of the item's words found in order, the best cosine and the word near
-    which the passage lies."""
-    spark = docs.sparkSession
+    which the passage lies. Further columns of either table are ignored."""
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
-    rows = (benchmark.filter("item_id IS NOT NULL AND text IS NOT NULL")
-            .select(F.col("item_id").cast("bigint").alias("item_id"), "text", answer.alias("answer")).toLocalIterator())
-    out = spark.createDataFrame([], "doc_id bigint, item_id bigint, common double, cosine double, near_word bigint")
-    while block := list(islice(rows, ITEM_BLOCK)):
-        hashed = [word_hashes(pa.array([row["text"]], pa.string()))[0] for row in block]
-        kept = [i for i, item in enumerate(hashed) if len(item)]
-        if not kept:
-            continue
-        items = [hashed[i] for i in kept]
-        space = fit_latent_space(docs, items)
-        answers = []
-        for i, item in zip(kept, items):
-            given = word_hashes(pa.array([block[i]["answer"]], pa.string()))[0]
-            rare = item[np.argsort(-space.rarity[terms_of(item)], kind="stable")][:_ANSWER_TERMS]
-            answers.append(set((given if len(given) else rare).tolist()))
-        search = _searching(space, [block[i]["item_id"] for i in kept], items, answers, least_cosine, least_common)
+    ids, items, given = [], [], []
+    for row in (benchmark.filter("item_id IS NOT NULL AND text IS NOT NULL")
+                .select(F.col("item_id").cast("bigint").alias("item_id"), "text", answer.alias("answer")).toLocalIterator()):
+        words = word_hashes(pa.array([row["text"]], pa.string()))[0]
+        if len(words):
+            ids.append(row["item_id"])
+            items.append(words)
+            given.append(word_hashes(pa.array([row["answer"]], pa.string()))[0])
+    out = docs.sparkSession.createDataFrame(
+        [], "doc_id bigint, item_id bigint, common double, cosine double, near_word bigint")
+    space = fit_latent_space(docs, items) if items else None
+    answers = [set((own if len(own) else item[np.argsort(-space.rarity[terms_of(item)], kind="stable")][:_ANSWER_TERMS])
+                   .tolist()) for item, own in zip(items, given)]
+    for at in range(0, len(items), item_block):
+        block = slice(at, at + item_block)
+        search = _searching(space, ids[block], items[block], answers[block], least_cosine, least_common)
         out = out.union(docs.mapInArrow(search, out.schema))
     return (out.groupBy("doc_id", "item_id").agg(F.max(F.struct("common", "cosine", "near_word")).alias("best"))
             .select("doc_id", "item_id", "best.*"))

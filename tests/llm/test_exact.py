@@ -182,3 +182,27 @@ def test_copies_do_not_hide_benchmark_items(spark):
     got = {(row["doc_id"], row["item_id"]) for row in decontamination.find_leaks(docs, benchmark).collect()}
     assert expected - got == set()
     assert {pair for pair in got - expected if pair[1] != 2} == set()
+
+
+def test_reworded_items_are_found_whatever_the_blocks_of_items(spark):
+    """Items and documents are made up for the test. A fifth of each item's words are replaced."""
+    rng = np.random.default_rng(6)
+    plain = [f"w{i}" for i in range(4000)]
+    items = [rng.choice(plain, 40).tolist() for _ in range(60)]
+    rows = []
+    for i in range(240):
+        words = rng.choice(plain, 400).tolist()
+        if i < 60:
+            held = [rng.choice(plain) if at in set(rng.choice(40, 8, replace=False).tolist()) else word
+                    for at, word in enumerate(items[i])]
+            words[200:200] = held
+        rows.append((i, " ".join(words), "x", 1))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, item_id string, part int")
+    benchmark = spark.createDataFrame([(i, " ".join(item), 0) for i, item in enumerate(items)],
+                                      "item_id long, text string, doc_id int")
+    found = [{tuple(row) for row in decontamination.find_leaks(docs, benchmark, item_block=size)
+              .select("doc_id", "item_id", "common", "near_word").collect()} for size in (7, 60)]
+    assert found[0] == found[1]
+    got = {row[:2] for row in found[0]}
+    assert len(got & {(i, i) for i in range(60)}) >= 54
+    assert got <= {(i, i) for i in range(60)}
