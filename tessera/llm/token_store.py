@@ -72,7 +72,7 @@ class Encoder:
         if len(self.known) > _REMEMBERED:
             self.known, self.older = {}, self.known  # words not met again go with the next change
         new = {word for words in split for word in words[1:]}.difference(self.known)
-        met = new.intersection(self.older)
+        met = {word for word in new if word in self.older}  # intersection() would go through all of ``older``
         self.known.update((word, self.older[word]) for word in met)
         apart = {word for word in new - met if (solid := word.removeprefix("\n")) and solid == solid.strip()}
         self.known.update(dict.fromkeys(new - met - apart))
