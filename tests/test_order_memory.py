@@ -21,6 +21,21 @@ def feed(spark):
 
 def test_repeats_are_removed_after_lines_are_dealt_out(feed):
     lines = orders.order_lines(feed)
-    assert lines.count() == 3
     steps = plan(lines)
+    assert lines.count() == 3
     assert steps.rindex("HashAggregate") < steps.index("Exchange")
+
+
+@pytest.fixture(scope="module")
+def products(spark):
+    """One made-up product, its codes padded as in the catalogue."""
+    return spark.createDataFrame([("K1          ", "KRL", "Castle", None, "PUZZLE", 1, 0, 5)],
+                                 "pro_code string, man_code string, pro_name string, pro_theme string, pro_type string, "
+                                 "pro_stock int, pro_stock_min int, pro_stock_max int")
+
+
+def test_known_products_are_dropped_before_repeats_are_looked_for(feed, products):
+    invalid = orders.invalid_orders(feed, products)
+    steps = plan(invalid)
+    assert [(r.feed_file, r.line_in_file, r.man_code) for r in invalid.collect()] == [("a.xml", 2, "krl")]
+    assert steps.rindex("HashAggregate") < steps.index("ShuffledHashJoin")
