@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tessera.plans import orders
+from tessera.plans.service import suggest_intended_products
 
 
 def plan(df: DataFrame) -> str:
@@ -39,3 +40,26 @@ def test_known_products_are_dropped_before_repeats_are_looked_for(feed, products
     steps = plan(invalid)
     assert [(r.feed_file, r.line_in_file, r.man_code) for r in invalid.collect()] == [("a.xml", 2, "krl")]
     assert steps.rindex("HashAggregate") < steps.index("ShuffledHashJoin")
+
+
+@pytest.fixture(scope="module")
+def places(spark):
+    """A made-up customer, city and country."""
+    return (spark.createDataFrame([(7, 1)], "cus_id long, city_id long"),
+            spark.createDataFrame([(1, "Aston ", 5)], "city_id long, city_name string, cou_id int"),
+            spark.createDataFrame([(5, "Norland ")], "cou_id int, country_name string"))
+
+
+def test_lines_stream_past_what_they_are_looked_up_in(feed, products, places):
+    customers = places[0]
+    for found in (orders.order_lines_with_product(feed, products), orders.order_lines_by_country_month(feed, *places),
+                  orders.classify_order_lines(feed, customers, products)):
+        assert "ShuffledHashJoin" in plan(found)
+    by_month = orders.order_lines_by_country_month(feed, *places).collect()
+    assert {tuple(r) for r in by_month} == {("Norland", "2021-01", 2, 1), ("N/A", "2021-02", 1, 1)}
+
+
+def test_wrong_codes_are_gathered_from_the_feed_once(feed, products):
+    meant = suggest_intended_products(feed, products)
+    assert "feed_file" not in plan(meant)
+    assert [(r.man_code, r.match, r.meant_man_code) for r in meant.collect()] == [("krl", "case", "KRL")]
