@@ -2,9 +2,11 @@
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tessera.plans import orders
 from tessera.plans.service import suggest_intended_products
+from tessera.streaming import orders as stream_orders
 
 
 def plan(df: DataFrame) -> str:
@@ -63,3 +65,14 @@ def test_wrong_codes_are_gathered_from_the_feed_once(feed, products):
     meant = suggest_intended_products(feed, products)
     assert "feed_file" not in plan(meant)
     assert [(r.man_code, r.match, r.meant_man_code) for r in meant.collect()] == [("krl", "case", "KRL")]
+
+
+def test_arriving_lines_are_counted_without_sorting_them(feed):
+    """Repeats and late lines go, each day's text is parsed once."""
+    arrived = feed.withColumn("received_at", F.lit("2021-01-05").cast("timestamp_ntz"))
+    late = arrived.withColumn("line_in_file", F.lit(9)).withColumn("received_at", F.lit("2021-03-01").cast("timestamp_ntz"))
+    accepted = stream_orders.accepted_lines(arrived.union(late))
+    new = stream_orders._new_elements(accepted, accepted.filter("line_in_file = 2"))
+    assert {(r.feed_file, r.line_in_file, str(r.order_date)) for r in new.collect()} == {
+        ("a.xml", 1, "2021-01-01"), ("b.xml", 1, "2021-02-01")}
+    assert new.count() == 2 and "SortAggregate" not in plan(new) and "SortMergeJoin" not in plan(new)
