@@ -183,7 +183,8 @@ def as_of_lookup(facts: DataFrame, dim: DataFrame, keys: Sequence[tuple[str | Co
                  end_col: str = "end_date", default: int = UNKNOWN_ID) -> DataFrame:
     """Add ``out_col`` = id of the version of each fact's member valid on ``on_date``
     (start <= date < end), or ``default`` when none is. An equi-join on the natural key
-    with a residual interval condition, so it stays a hash or sort-merge join."""
+    with a residual interval condition. The versions of a partition are held in memory and
+    the facts stream past them unsorted, so a member with very many facts needs no more memory."""
     versions = dim.filter(F.col(id_col) != UNKNOWN_ID).select(
         F.col(id_col).alias(out_col), *[F.col(dk).alias(f"_v_{i}") for i, (_, dk) in enumerate(keys)],
         F.col(start_col).alias("_v_start"), F.col(end_col).alias("_v_end"))
@@ -191,5 +192,5 @@ def as_of_lookup(facts: DataFrame, dim: DataFrame, keys: Sequence[tuple[str | Co
     cond = (versions["_v_start"] <= day) & (day < versions["_v_end"])
     for i, (fk, _) in enumerate(keys):
         cond = cond & ((F.col(fk) if isinstance(fk, str) else fk) == versions[f"_v_{i}"])
-    joined = facts.join(versions, cond, "left")
+    joined = facts.join(versions.hint("shuffle_hash"), cond, "left")
     return joined.select(*facts.columns, F.coalesce(F.col(out_col), F.lit(default)).cast("bigint").alias(out_col))

@@ -15,6 +15,7 @@ from tessera.functions.dates import date_key
 from tessera.operators.dimensions import as_of_lookup
 from tessera.operators.rows import route
 from tessera.plans import warehouse as wh
+from tessera.plans.orders import looked_up
 from tessera.sources.histories import HistoryTable
 from tessera.sources.snapshots import SnapshotTable, write_split
 from tessera.sources.tables import Tables
@@ -113,19 +114,19 @@ def load_puzzle_sales_fact(invoices: DataFrame, invoice_lines: DataFrame, produc
     bands = wh.assign_piece_bands(products, wh.piece_band_list(piece_bands)).select(
         "pro_code", "man_code", "id_pieces")
     puzzles = flags.join(bands, ["pro_code", "man_code"])
-    daily = (_dated_lines(invoices, invoice_lines).join(puzzles, ["pro_code", "man_code"])
-             .groupBy("invoice_number", "inv_date", "pro_code", "man_code", "id_junk_prod", "id_pieces")
-             .agg(F.sum("cant_prod").alias("quantity")))
-    versioned = as_of_lookup(daily, puzzle_history, [("pro_code", "id_js_prod"), ("man_code", "id_js_man")],
+    # Summed only at the end: lines lie together by product here, and sums per invoice would hold all of a product's.
+    sold = _dated_lines(invoices, invoice_lines).join(looked_up(puzzles), ["pro_code", "man_code"]).select(
+        "invoice_number", "inv_date", "pro_code", "man_code", "id_junk_prod", "id_pieces", "cant_prod")
+    versioned = as_of_lookup(sold, puzzle_history, [("pro_code", "id_js_prod"), ("man_code", "id_js_man")],
                              "inv_date", "id_puzzle")
-    versioned = versioned.join(makers, versioned["man_code"] == makers["id_js"], "left")
+    versioned = versioned.join(looked_up(makers), versioned["man_code"] == makers["id_js"], "left")
     regions = invoice_regions(invoices, customers, city_history).select("invoice_number", "id_region")
     return (versioned.join(regions, "invoice_number")
             .groupBy(date_key("inv_date").alias("date"),
                      F.coalesce("id_manufacturer", F.lit(0)).cast("bigint").alias("id_manufacturer"),
                      "id_region", "id_puzzle", F.col("id_junk_prod").cast("bigint").alias("id_junk_prod"),
                      F.col("id_pieces").cast("bigint").alias("id_pieces"))
-            .agg(F.sum("quantity").cast("bigint").alias("quantity")))
+            .agg(F.sum("cant_prod").cast("bigint").alias("quantity")))
 
 
 def sales_cube(invoices: DataFrame, invoice_lines: DataFrame, customers: DataFrame, city_history: DataFrame,

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.dimensions import as_of_lookup
 from tessera.plans import orders
 from tessera.plans.service import suggest_intended_products
 from tessera.streaming import orders as stream_orders
@@ -76,3 +77,13 @@ def test_arriving_lines_are_counted_without_sorting_them(feed):
     assert {(r.feed_file, r.line_in_file, str(r.order_date)) for r in new.collect()} == {
         ("a.xml", 1, "2021-01-01"), ("b.xml", 1, "2021-02-01")}
     assert new.count() == 2 and "SortAggregate" not in plan(new) and "SortMergeJoin" not in plan(new)
+
+
+def test_facts_stream_past_the_versions_of_their_member(spark):
+    """Made-up sales of one member, on a day in each of its two versions and one before both."""
+    versions = spark.sql("""SELECT * FROM VALUES (1L, 'K1', DATE '2021-01-01', DATE '2022-01-01'),
+                            (2L, 'K1', DATE '2022-01-01', DATE '2199-12-31') AS v(id, code, start_date, end_date)""")
+    facts = spark.createDataFrame([("K1", "2020-05-01"), ("K1", "2021-05-01"), ("K1", "2022-01-01")], "sold string, day string")
+    found = as_of_lookup(facts.withColumn("day", F.to_date("day")), versions, [("sold", "code")], "day", "version_id")
+    assert sorted(r.version_id for r in found.collect()) == [0, 1, 2]
+    assert "ShuffledHashJoin" in plan(found)
