@@ -85,11 +85,10 @@ def load_sales_fact(invoices: DataFrame, invoice_lines: DataFrame, products: Dat
                             F.rtrim("pro_type").alias("product_type"))
     lines = (invoice_lines.select("invoice_number", F.rtrim("pro_code").alias("pro_code"),
                                   F.rtrim("man_code").alias("man_code"), "cant_prod", "price")
-             .join(types, ["pro_code", "man_code"], "left")
-             .join(makers, F.col("man_code") == makers["id_js"], "left")
-             .groupBy("invoice_number", F.coalesce("id_manufacturer", F.lit(0)).cast("bigint").alias("id_manufacturer"),
-                      F.coalesce("product_type", F.lit(wh.NA)).alias("product_type"))
-             .agg(F.sum("cant_prod").alias("quantity"), F.sum("price").alias("amount")))
+             .join(looked_up(types), ["pro_code", "man_code"], "left")
+             .join(looked_up(makers), F.col("man_code") == makers["id_js"], "left")
+             .select("invoice_number", F.coalesce("id_manufacturer", F.lit(0)).cast("bigint").alias("id_manufacturer"),
+                     F.coalesce("product_type", F.lit(wh.NA)).alias("product_type"), "cant_prod", "price"))
     junk = junk_sales_dim.select(F.col("id").alias("id_junk_sales"), F.col("buy_method").alias("buy_code"),
                                  F.col("payment_method").alias("pay_code"))
     inv = (invoice_regions(invoices, customers, city_history)
@@ -98,7 +97,7 @@ def load_sales_fact(invoices: DataFrame, invoice_lines: DataFrame, products: Dat
                    F.coalesce("id_junk_sales", F.lit(0)).cast("bigint").alias("id_junk_sales")))
     return (lines.join(inv, "invoice_number")
             .groupBy("date", "id_manufacturer", "id_region", "id_junk_sales", "product_type")
-            .agg(F.sum("quantity").cast("bigint").alias("quantity"), F.sum("amount").cast(AMOUNT).alias("amount")))
+            .agg(F.sum("cant_prod").cast("bigint").alias("quantity"), F.sum("price").cast(AMOUNT).alias("amount")))
 
 
 def load_puzzle_sales_fact(invoices: DataFrame, invoice_lines: DataFrame, products: DataFrame,
